@@ -1,8 +1,9 @@
-"""Exact arithmetic helpers: percentages and rounding on decimals.
+"""Exact arithmetic helpers: ratios, percentages and rounding on decimals.
 
-Spark's ``round`` on DECIMAL rounds half away from zero, which is the rule
-all reports here use. Ratios are formed on decimals so an exact half (say
-12.345) is never lost to binary floating point before rounding.
+Spark's ``round`` on DECIMAL rounds half away from zero, the rule every
+report here uses. Ratios are formed in DECIMAL with 18 fractional digits, so
+an exact half (say 12.345) is never lost to binary floating point or to an
+early rounding step before the final rounding.
 """
 
 from __future__ import annotations
@@ -15,22 +16,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def percent(numerator: str | Column, denominator: str | Column, places: int,
-            precision: int = 20) -> Column:
-    """100 * numerator / denominator, rounded half away from zero to ``places``.
-
-    Computed in DECIMAL(38, 12) so rounding sees the exact quotient to twelve
-    places; NULL when the denominator is 0 or NULL.
-    """
-    num = _col(numerator).cast("decimal(38,0)") * F.lit(100)
-    den = _col(denominator).cast("decimal(38,0)")
-    q = F.try_divide(num.cast("decimal(38,12)"), den)
+def rounded_ratio(numerator: str | Column, denominator: str | Column, places: int,
+                  precision: int = 20) -> Column:
+    """numerator / denominator rounded half away from zero to ``places``,
+    as DECIMAL(precision, places); NULL when the denominator is 0 or NULL."""
+    q = F.try_divide(_col(numerator).cast("decimal(38,18)"), _col(denominator).cast("decimal(20,0)"))
     return F.round(q, places).cast(f"decimal({precision},{places})")
 
 
-def round_half_up(value: str | Column, places: int = 0) -> Column:
-    """Round half away from zero; doubles go through DECIMAL(38,12) first."""
-    return F.round(_col(value).cast("decimal(38,12)"), places)
+def percent(numerator: str | Column, denominator: str | Column, places: int,
+            precision: int = 20) -> Column:
+    """100 * numerator / denominator, rounded half away from zero to ``places``."""
+    return rounded_ratio(_col(numerator).cast("decimal(20,0)") * F.lit(100), denominator, places, precision)
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -77,3 +77,30 @@ def with_neighbour(
         *[F.col(c) for c in df.columns],
         *[neighbour.getField(c).alias(prefix + c) for c in carry],
     )
+
+
+def with_rank(
+    df: DataFrame,
+    key: Sequence[str],
+    order: str,
+    name: str,
+    *,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Add ``name``: ``rank()`` of ``order`` (ascending, ties share a rank)
+    within ``key``, computed per ``(key, bucket)`` plus the row count of the
+    key's earlier buckets. ``order`` must be non-NULL and non-decreasing in
+    ``bucket`` (default: its calendar month)."""
+    bucket = bucket if bucket is not None else month_bucket(order)
+    key = list(key)
+    b = df.withColumn(_BUCKET, bucket)
+    in_bucket = Window.partitionBy(*key, _BUCKET).orderBy(F.col(order))
+    ranked = b.withColumn("_seq_rank", F.rank().over(in_bucket))
+    sizes = b.groupBy(*key, _BUCKET).agg(F.count(F.lit(1)).alias("_seq_n"))
+    earlier = Window.partitionBy(*key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*key, _BUCKET, F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_off"))
+    joined = ranked.join(offsets, on=[*key, _BUCKET], how="left")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        (F.col("_seq_off") + F.col("_seq_rank")).cast("bigint").alias(name),
+    )
