@@ -1,9 +1,10 @@
 """Where jobs store their tables, checkpoints and streaming progress.
 
 Nothing here invents a machine-local folder: stored tables go under the
-session's warehouse directory and lineage checkpoints under the folder the
-cluster names in ``spark.checkpoint.dir``. Both are shared storage on a real
-cluster; tests point them at a scratch folder of their own.
+session's warehouse directory and checkpoints under the folder the cluster
+names in ``spark.checkpoint.dir``. Both are shared storage on a real cluster.
+Only when the session leaves ``spark.checkpoint.dir`` unset (local runs and
+tests) do checkpoints fall back to a folder inside the warehouse directory.
 """
 
 from __future__ import annotations
@@ -19,14 +20,13 @@ def table_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``."""
+    """Shared checkpoint folder: ``spark.checkpoint.dir`` when the session names one."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(HDFS, S3, ...) before running jobs that checkpoint or stream"
-        )
-    spark.sparkContext.setCheckpointDir(root)
+        root = f"{table_root(spark)}/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -35,22 +35,8 @@ def source_tag(path: str) -> str:
     return hashlib.sha1(path.encode("utf-8")).hexdigest()[:10]
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as a Parquet table at ``path``, replacing any earlier copy,
-    and return the stored table read back (a fresh, lineage-free scan)."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
-        else df.sparkSession.read.parquet(path)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder.
-
-    Used where a plan is read twice and must not be recomputed (and where a
-    lost executor must not force a long recomputation chain).
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    and return the stored table read back (a fresh scan with no lineage)."""
+    df.write.mode("overwrite").format("parquet").save(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
