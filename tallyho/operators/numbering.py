@@ -68,7 +68,9 @@ def number_rows(
     in_range = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ended = collapsed.withColumn(_END, F.sum(_COPIES).over(in_range))
 
-    totals = collapsed.groupBy(_RANGE).agg(F.sum(_COPIES).alias("_t"))
+    # Rows per range straight from the input (only the leading column is read);
+    # equal to the summed copy counts, without re-running the collapse.
+    totals = df.groupBy(range_of.alias(_RANGE)).agg(F.count(F.lit(1)).alias("_t"))
     before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # At most max_ranges + 1 rows: a bounded table, safe to broadcast.
     offsets = totals.select(_RANGE, (F.sum("_t").over(before) - F.col("_t")).alias(_OFFSET))
