@@ -1,17 +1,20 @@
-"""Next and previous rows inside an ordered history, without a hot-key task.
-
-``lead``/``lag`` over ``Window.partitionBy(key)`` sends every row of a key to
-one task. When one key holds a large share of a table (a single account with
-a third of all rows), that task becomes the whole job. Here the window runs
-over ``(key, bucket)`` instead, where the bucket is a coarse, order-preserving
-slice of the ordering column (a calendar month by default). Only the rows at
-the edge of a bucket need a neighbour from another bucket; those come from a
-one-row-per-bucket summary whose per-key size is bounded by the number of
-buckets (months in the history), not by the number of rows.
-
-Plan shape: one exchange on ``(key, bucket)`` for the window, one partial
-aggregate of bucket edges, a small window over the edges, and a join that
-re-uses the window's partitioning on the large side.
+"""Next and previous rows, and ranks, inside an ordered history, without a hot-key task.
+
+``lead``/``lag``/``rank`` over ``Window.partitionBy(key)`` send every row of
+a key to one task. When one key holds a large share of a table (a single
+account with a third of all rows), that task becomes the whole job. Here the
+window runs over ``(key, bucket)`` instead, where the bucket is a coarse,
+order-preserving slice of the ordering column (a calendar month by default).
+Only the rows at the edge of a bucket need something from another bucket:
+the first or last row of the neighbouring non-empty bucket, or the number of
+rows in earlier buckets. Those come from a one-row-per-bucket summary whose
+per-key size is bounded by the number of buckets (months in the history),
+not by the number of rows.
+
+Plan shape: one exchange of the data on ``(key, bucket)`` for the window,
+one partial aggregate of bucket edges, a small window over the edges, and a
+join that re-uses the window's partitioning on the large side. Next values,
+previous values and ranks all come out of that single pass.
 """
 
 from __future__ import annotations
@@ -22,9 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_seq_bucket"
-_INNER = "_seq_inner"
-_EDGE = "_seq_edge"
-_CROSS = "_seq_cross"
 
 
 def month_bucket(c: str | Column) -> Column:
@@ -33,74 +33,90 @@ def month_bucket(c: str | Column) -> Column:
     return F.year(c) * F.lit(12) + F.month(c)
 
 
-def with_neighbour(
+def with_history(
     df: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    carry: Sequence[str],
     *,
-    direction: str = "next",
-    prefix: str | None = None,
+    next_cols: Sequence[str] = (),
+    prev_cols: Sequence[str] = (),
+    rank: str | None = None,
+    next_prefix: str = "next_",
+    prev_prefix: str = "prev_",
     bucket: Column | None = None,
 ) -> DataFrame:
-    """Add ``<prefix><c>`` for each ``c`` in ``carry``: the value on the next
-    (or previous) row of the same ``key`` in ascending ``order``.
+    """Add, per row, values from the next and previous rows of the same ``key``
+    in ascending ``order``, and optionally ``rank``: the ``rank()`` of
+    ``order[0]`` within the key (ties share a rank).
 
     ``order`` must be a total order within a key (de-duplicate first) and
     non-decreasing in ``bucket``; ``bucket`` defaults to the calendar month of
-    the first ``order`` column. The first row of a key has no previous row
-    and the last no next row; both give NULLs.
+    ``order[0]``, which must then be a non-NULL date. Rows with no next
+    (previous) row get NULLs.
     """
-    if direction not in ("next", "previous"):
-        raise ValueError("direction must be 'next' or 'previous'")
-    prefix = prefix if prefix is not None else ("next_" if direction == "next" else "prev_")
-    bucket = bucket if bucket is not None else month_bucket(order[0])
     key = list(key)
+    bucket = bucket if bucket is not None else month_bucket(order[0])
     order_cols = [F.col(c) for c in order]
-    payload = F.struct(*[F.col(c) for c in carry])
     sort_key = F.struct(*order_cols)
-
     b = df.withColumn(_BUCKET, bucket)
-    in_bucket = Window.partitionBy(*key, _BUCKET).orderBy(*order_cols)
-    shift = F.lead if direction == "next" else F.lag
-    with_inner = b.withColumn(_INNER, shift(payload, 1).over(in_bucket))
 
-    # One row per (key, bucket): the row a neighbouring bucket needs to see.
-    pick = F.min_by if direction == "next" else F.max_by
-    edges = b.groupBy(*key, _BUCKET).agg(pick(payload, sort_key).alias(_EDGE))
+    in_bucket = Window.partitionBy(*key, _BUCKET).orderBy(*order_cols)
+    inner, edge_aggs, edge_cols = [], [], []
     across = Window.partitionBy(*key).orderBy(_BUCKET)
-    edges = edges.select(*key, _BUCKET, shift(_EDGE, 1).over(across).alias(_CROSS))
-
+    if next_cols:
+        payload = F.struct(*[F.col(c) for c in next_cols])
+        inner.append(F.lead(payload, 1).over(in_bucket).alias("_seq_in_next"))
+        edge_aggs.append(F.min_by(payload, sort_key).alias("_seq_first"))
+        edge_cols.append(F.lead("_seq_first", 1).over(across).alias("_seq_x_next"))
+    if prev_cols:
+        payload = F.struct(*[F.col(c) for c in prev_cols])
+        inner.append(F.lag(payload, 1).over(in_bucket).alias("_seq_in_prev"))
+        edge_aggs.append(F.max_by(payload, sort_key).alias("_seq_last"))
+        edge_cols.append(F.lag("_seq_last", 1).over(across).alias("_seq_x_prev"))
+    if rank:
+        by_first = Window.partitionBy(*key, _BUCKET).orderBy(order_cols[0])
+        inner.append(F.rank().over(by_first).alias("_seq_in_rank"))
+        edge_aggs.append(F.count(F.lit(1)).alias("_seq_n"))
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        edge_cols.append(F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_x_off"))
+    if not edge_aggs:
+        return df
+
+    with_inner = b.select("*", *inner)
+    edges = b.groupBy(*key, _BUCKET).agg(*edge_aggs).select(*key, _BUCKET, *edge_cols)
     joined = with_inner.join(edges, on=[*key, _BUCKET], how="left")
-    neighbour = F.coalesce(F.col(_INNER), F.col(_CROSS))
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        *[neighbour.getField(c).alias(prefix + c) for c in carry],
-    )
+
+    out = [F.col(c) for c in df.columns]
+    if next_cols:
+        nxt = F.coalesce(F.col("_seq_in_next"), F.col("_seq_x_next"))
+        out += [nxt.getField(c).alias(next_prefix + c) for c in next_cols]
+    if prev_cols:
+        prv = F.coalesce(F.col("_seq_in_prev"), F.col("_seq_x_prev"))
+        out += [prv.getField(c).alias(prev_prefix + c) for c in prev_cols]
+    if rank:
+        out.append((F.col("_seq_x_off") + F.col("_seq_in_rank")).cast("bigint").alias(rank))
+    return joined.select(*out)
 
 
-def with_rank(
+def with_neighbour(
     df: DataFrame,
     key: Sequence[str],
-    order: str,
-    name: str,
+    order: Sequence[str],
+    carry: Sequence[str],
     *,
+    direction: str = "next",
+    prefix: str | None = None,
     bucket: Column | None = None,
 ) -> DataFrame:
-    """Add ``name``: ``rank()`` of ``order`` (ascending, ties share a rank)
-    within ``key``, computed per ``(key, bucket)`` plus the row count of the
-    key's earlier buckets. ``order`` must be non-NULL and non-decreasing in
-    ``bucket`` (default: its calendar month)."""
-    bucket = bucket if bucket is not None else month_bucket(order)
-    key = list(key)
-    b = df.withColumn(_BUCKET, bucket)
-    in_bucket = Window.partitionBy(*key, _BUCKET).orderBy(F.col(order))
-    ranked = b.withColumn("_seq_rank", F.rank().over(in_bucket))
-    sizes = b.groupBy(*key, _BUCKET).agg(F.count(F.lit(1)).alias("_seq_n"))
-    earlier = Window.partitionBy(*key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*key, _BUCKET, F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_off"))
-    joined = ranked.join(offsets, on=[*key, _BUCKET], how="left")
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        (F.col("_seq_off") + F.col("_seq_rank")).cast("bigint").alias(name),
-    )
+    """Add ``<prefix><c>`` for each ``c`` in ``carry`` from the next (or
+    previous) row of the same ``key``; see ``with_history``."""
+    if direction == "next":
+        return with_history(df, key, order, next_cols=carry, next_prefix=prefix or "next_", bucket=bucket)
+    if direction == "previous":
+        return with_history(df, key, order, prev_cols=carry, prev_prefix=prefix or "prev_", bucket=bucket)
+    raise ValueError("direction must be 'next' or 'previous'")
+
+
+def with_rank(df: DataFrame, key: Sequence[str], order: str, name: str, *, bucket: Column | None = None) -> DataFrame:
+    """Add ``name``: ``rank()`` of ``order`` within ``key``; see ``with_history``."""
+    return with_history(df, key, [order], rank=name, bucket=bucket)

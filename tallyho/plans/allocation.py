@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators.sequence import with_neighbour
+from tallyho.operators.sequence import with_history, with_neighbour
 from tallyho.sources.tables import Tables
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -81,8 +81,7 @@ def node_stay_days(customer_nodes: DataFrame, open_end: dt.date = OPEN_END) -> D
     # Spells ordered by start, then end (NULL last); node and region only break exact ties.
     order = ["start_date", "_end_sort", "_end_null", "node_id", "region_id"]
     key = ["customer_id"]
-    s = with_neighbour(s, key, order, ["node_id"], direction="previous")
-    s = with_neighbour(s, key, order, ["node_id"], direction="next")
+    s = with_history(s, key, order, prev_cols=["node_id"], next_cols=["node_id"])
     starts_run = F.col("prev_node_id").isNull() | (F.col("prev_node_id") != F.col("node_id"))
     ends_run = F.col("next_node_id").isNull() | (F.col("next_node_id") != F.col("node_id"))
     edges = s.where(starts_run | ends_run).select(

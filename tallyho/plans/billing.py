@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators.sequence import month_bucket, with_neighbour, with_rank
+from tallyho.operators.sequence import month_bucket, with_history, with_neighbour
 from tallyho.plans.subscriptions import HISTORY_KEY, HISTORY_ORDER, history
 from tallyho.sources.tables import Tables
 
@@ -71,12 +71,12 @@ def _credit_and_rank(payments: DataFrame) -> DataFrame:
     """Apply the basic-to-pro credit and number payments per customer by date."""
     sort = F.coalesce(F.col("payment_date"), F.lit(_FAR))
     p = payments.withColumn("_pay_sort", sort)
+    # Previous payment (by date, then plan start) and the rank by date, in one pass.
     order = ["_pay_sort", "start_date", "plan_id"]
-    p = with_neighbour(p, HISTORY_KEY, order, ["plan_name", "price"], direction="previous",
-                       bucket=month_bucket("_pay_sort"))
+    p = with_history(p, HISTORY_KEY, order, prev_cols=["plan_name", "price"], rank="payment_order",
+                     bucket=month_bucket("_pay_sort"))
     credit = F.col("plan_name").isin(*PRO_PLANS) & (F.col("prev_plan_name") == "basic monthly")
     p = p.withColumn("payment", F.when(credit, F.col("price") - F.col("prev_price")).otherwise(F.col("price")))
-    p = with_rank(p, HISTORY_KEY, "_pay_sort", "payment_order", bucket=month_bucket("_pay_sort"))
     return p.select(
         "customer_id", "plan_id", "plan_name", F.col("payment").cast("double").alias("payment"),
         "payment_date", "payment_order",

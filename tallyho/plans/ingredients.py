@@ -115,14 +115,17 @@ def modifier_labels(customer_orders: DataFrame, pizzas: DataFrame, toppings: Dat
     return expand_copies(out.select("order_id", "label", "n"), "n")
 
 
-def _combo_table(numbered: DataFrame, pizzas: DataFrame) -> DataFrame:
-    return numbered.select(*COMBO).distinct().join(pizzas, "pizza_id")
+def _combo_table(lines: DataFrame, pizzas: DataFrame) -> DataFrame:
+    """Distinct (pizza, exclusions, extras) of known pizzas, read straight from the
+    cleaned lines so it does not wait for, or repeat, the numbering."""
+    return lines.select(*COMBO).distinct().join(pizzas, "pizza_id")
 
 
 def order_item_labels(customer_orders: DataFrame, pizzas: DataFrame, toppings: DataFrame) -> DataFrame:
     """One label per line: '<pizza>[ - Exclude a, b][ - Extra c, d]', names in list order."""
-    numbered = number_lines(clean_lines(customer_orders))
-    combos = _combo_table(numbered, pizzas).select(*COMBO, "pizza_name")
+    lines = clean_lines(customer_orders)
+    numbered = number_lines(lines)
+    combos = _combo_table(lines, pizzas).select(*COMBO, "pizza_name")
     excl = _names_in_order(combos, "exclusions", toppings, "excl_names")
     extra = _names_in_order(combos, "extras", toppings, "extra_names")
     labelled = _join_combo(_join_combo(combos, excl, "left"), extra, "left")
@@ -146,8 +149,9 @@ def _ingredient_counts(combos: DataFrame, toppings: DataFrame, weight: str | Non
 def ingredient_list(customer_orders: DataFrame, pizzas: DataFrame, toppings: DataFrame) -> DataFrame:
     """Per line: '<pizza>: ' then its ingredient names sorted by code point, each
     prefixed 'Nx' when it occurs N >= 2 times."""
-    numbered = number_lines(clean_lines(customer_orders))
-    combos = _combo_table(numbered, pizzas)
+    lines = clean_lines(customer_orders)
+    numbered = number_lines(lines)
+    combos = _combo_table(lines, pizzas)
     counted = _ingredient_counts(combos, toppings).groupBy(*COMBO, "topping_name").agg(
         F.count(F.lit(1)).alias("n")
     )

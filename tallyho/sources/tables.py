@@ -83,10 +83,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return df
 
 
+# (application id, lookup path) -> whether the row-count check allowed a broadcast.
+_SMALL_LOOKUPS: dict[tuple[str, str], bool] = {}
+
+
 class Tables:
     """Source tables under one root, read lazily with declared schemas.
 
-    Lookup tables are size-checked once per ``Tables`` object and then
+    Lookup tables are size-checked once per application and path, then
     broadcast; fact tables are plain scans so Catalyst can prune columns and
     push filters into the Parquet reader.
     """
@@ -94,13 +98,14 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._lookups: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
+        df = read_table(self.spark, self.root, name)
         if name in LOOKUPS:
-            if name not in self._lookups:
-                self._lookups[name] = bounded_broadcast(read_table(self.spark, self.root, name))
-            return self._lookups[name]
-        return read_table(self.spark, self.root, name)
+            key = (self.spark.sparkContext.applicationId, table_path(self.root, name))
+            if key not in _SMALL_LOOKUPS:
+                _SMALL_LOOKUPS[key] = df.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+            return F.broadcast(df) if _SMALL_LOOKUPS[key] else df
+        return df
