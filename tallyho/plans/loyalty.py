@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.operators.copies import collapse_copies, expand_copies
@@ -189,6 +189,37 @@ def loyalty_member_summary(
     )
 
 
+def sales_with_membership(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Every priced sale with product name, price and ``member``: 'Y' when the
+    customer had joined the loyalty scheme by the sale date, else 'N'."""
+    daily = _priced(_daily(sales), menu).join(members.select("customer_id", "join_date"), "customer_id", "left")
+    member = F.when(F.col("order_date") >= F.col("join_date"), F.lit("Y")).otherwise(F.lit("N"))
+    rows = daily.select(
+        "customer_id", "order_date", "product_name", F.col("price").cast("double").alias("price"),
+        member.alias("member"), "copies",
+    )
+    return expand_copies(rows, "copies")
+
+
+def member_purchase_ranking(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """``sales_with_membership`` plus ``ranking``: for member sales, the dense
+    rank of the sale date among that member's member-period purchase days
+    (sales on one day share a rank); NULL for sales before joining.
+
+    The rank is computed on distinct (customer, day) pairs, so a window holds
+    at most one row per calendar day of one customer, however many sales.
+    """
+    flagged = sales_with_membership(sales, menu, members)
+    days = flagged.where(F.col("member") == "Y").select("customer_id", "order_date").distinct()
+    ranked = days.withColumn(
+        "ranking", F.dense_rank().over(Window.partitionBy("customer_id").orderBy("order_date")).cast("bigint")
+    )
+    return flagged.join(ranked, ["customer_id", "order_date"], "left").select(
+        "customer_id", "order_date", "product_name", "price", "member",
+        F.when(F.col("member") == "Y", F.col("ranking")).alias("ranking"),
+    )
+
+
 # ---- jobs: read the source tables under ``tables_dir`` and run one analysis ----
 
 def run_customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,6 +281,16 @@ def run_loyalty_member_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return loyalty_member_summary(t.dish_sales, t.menu, t.members)
 
 
+def run_sales_with_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sales_with_membership(t.dish_sales, t.menu, t.members)
+
+
+def run_member_purchase_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return member_purchase_ranking(t.dish_sales, t.menu, t.members)
+
+
 # ---- reference SQL (DuckDB dialect) stating each result over the source tables ----
 
 CUSTOMER_SPEND_SQL = """
@@ -354,3 +395,19 @@ SELECT b.customer_id, b.join_date,
        COALESCE(CAST(a.promo_points AS DOUBLE), 0) AS promo_points
 FROM members b LEFT JOIN a ON a.customer_id = b.customer_id
 """
+
+SALES_WITH_MEMBERSHIP_SQL = """
+SELECT s.customer_id, s.order_date, m.product_name, CAST(m.price AS DOUBLE) AS price,
+       CASE WHEN s.order_date >= b.join_date THEN 'Y' ELSE 'N' END AS member
+FROM dish_sales s JOIN menu m ON s.product_id = m.product_id
+LEFT JOIN members b ON b.customer_id = s.customer_id
+"""
+
+MEMBER_PURCHASE_RANKING_SQL = f"""
+WITH f AS ({SALES_WITH_MEMBERSHIP_SQL}),
+d AS (SELECT customer_id, order_date, dense_rank() OVER (PARTITION BY customer_id ORDER BY order_date) AS ranking
+      FROM (SELECT DISTINCT customer_id, order_date FROM f WHERE member = 'Y') x)
+SELECT f.customer_id, f.order_date, f.product_name, f.price, f.member,
+       CASE WHEN f.member = 'Y' THEN d.ranking END AS ranking
+FROM f LEFT JOIN d ON d.customer_id = f.customer_id AND d.order_date = f.order_date
+"""
