@@ -70,20 +70,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
-
-    The check is a ``limit(max_rows + 1).count()``: its cost is bounded by
-    ``max_rows`` whatever the table size. Above the bound the frame is returned
-    unchanged, and Spark plans an ordinary shuffle join (AQE may still pick a
-    broadcast at runtime from measured sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 # (application id, lookup path) -> whether the row-count check allowed a broadcast.
+# The check is a ``limit(MAX_BROADCAST_ROWS + 1).count()``, whose cost is bounded
+# whatever the table size. Above the bound the lookup is joined like any other
+# table (a shuffle join, which adaptive execution may still turn into a
+# broadcast from measured sizes).
 _SMALL_LOOKUPS: dict[tuple[str, str], bool] = {}
 
 
