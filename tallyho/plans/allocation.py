@@ -2,7 +2,8 @@
 customers stay on a node before being reallocated.
 
 ``customer_nodes`` holds one row per spell of a customer on a node.
-Identical repeated rows are read once where a contract says so. A spell is
+Identical repeated rows are read once wherever spells are counted or
+measured (the distinct-count reports are unaffected by repeats). A spell is
 *closed* when its end date is neither NULL nor the open-end marker
 (9999-12-31); its length is end minus start in days (negative lengths from
 bad rows are kept as they are).

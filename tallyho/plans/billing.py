@@ -2,11 +2,11 @@
 
 Two schedules are offered.
 
-``payment_schedule`` reproduces the original billing query: monthly dates are
-produced by adding one month to the *previous* date (so 31 Jan, 29 Feb,
-29 Mar: the day drifts down and stays down), the last date may fall on the
-next plan's start date, and plan pairs the query does not cover yield a
-single row with no date.
+``payment_schedule`` uses the drifting rule: monthly dates are produced by
+adding one month to the *previous* date (so 31 Jan, 29 Feb, 29 Mar: the day
+drifts down and stays down), the last date may fall on the next plan's start
+date, and plan pairs without a billing rule (a churn row, a downgrade, an
+annual plan followed by another change) yield a single row with no date.
 
 ``payment_schedule_anchored`` bills on each plan's anniversary day
 (31 Jan, 29 Feb, 31 Mar), stops strictly before the next change, and emits
@@ -84,8 +84,8 @@ def _credit_and_rank(payments: DataFrame) -> DataFrame:
 
 
 def payment_schedule(subscriptions: DataFrame, plans: DataFrame, through: dt.date = THROUGH) -> DataFrame:
-    """Payments as the original billing query produces them (drifting days,
-    inclusive ends, one undated row for uncovered plan pairs)."""
+    """Payments under the drifting rule (drifting days, inclusive ends, one
+    undated row for plan pairs without a billing rule)."""
     s = _paid_spells(subscriptions, plans, through)
     plan, nxt, nxt_date = F.col("plan_name"), F.col("next_plan_name"), F.col("next_start_date")
     start, cut = F.col("start_date"), F.lit(through)

@@ -52,7 +52,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Fixed-size reference tables. Their row counts do not grow with the fact
+# Fixed-size lookup tables. Their row counts do not grow with the fact
 # tables, so they may be broadcast once a row-count check confirms the bound.
 LOOKUPS = frozenset({"menu", "pizzas", "pizza_toppings", "plans"})
 

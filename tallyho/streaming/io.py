@@ -80,6 +80,19 @@ def read_latest(spark: SparkSession, path: str, schema, key: Sequence[str], orde
     return current.select("_row.*")
 
 
+def compact_log(spark: SparkSession, path: str, schema, key: Sequence[str], out: str,
+                order: Sequence[str] = ()) -> DataFrame:
+    """Write the current rows of a change log as one snapshot table at ``out``
+    (replacing an earlier snapshot there) and return it.
+
+    Readers can then use the snapshot instead of folding the whole log; the
+    log itself is left untouched.
+    """
+    current = read_latest(spark, path, schema, key, order)
+    current.write.mode("overwrite").parquet(out)
+    return spark.read.schema(current.schema).parquet(out)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Block until an ``availableNow`` query has consumed everything, re-raising its error."""
     query.awaitTermination()

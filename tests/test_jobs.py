@@ -12,7 +12,7 @@ from tallyho.plans.orders import clean_delivery_rows, clean_lines
 from tallyho.plans.ratings import split_ratings
 from tallyho.sources.tables import SCHEMAS, Tables, read_table
 from tallyho.streaming import cleaning, state
-from tallyho.streaming.io import read_batches, read_latest
+from tallyho.streaming.io import compact_log, read_batches, read_latest
 
 
 def _rows(df):
@@ -122,6 +122,8 @@ def test_items_by_hour_stream_counts_survive_restart(spark, sf0001, scratch_dir)
     got = read_latest(spark, out, state.HOURLY_SCHEMA, ["hour_of_day"])
     want = orders.items_by_hour(read_table(spark, sf0001, "customer_orders"))
     assert _rows(got) == _rows(want)
+    snapshot = compact_log(spark, out, state.HOURLY_SCHEMA, ["hour_of_day"], f"{scratch_dir}/snapshot")
+    assert _rows(snapshot) == _rows(want)
 
 
 def test_current_plan_upsert_ignores_late_older_rows(spark, sf0001, scratch_dir):
