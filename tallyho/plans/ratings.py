@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.functions.numeric import seconds_between
 from tallyho.plans.orders import run_clean_deliveries, run_clean_order_lines
 from tallyho.sources.sinks import table_root, write_table
 from tallyho.sources.tables import Tables

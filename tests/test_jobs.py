@@ -243,6 +243,14 @@ def test_payment_schedule_upgrade_credit(spark):
     ]
 
 
+def test_command_line_finds_every_job():
+    from tallyho.__main__ import jobs
+
+    found = jobs()
+    assert {"customer_spend", "payment_schedule", "current_plan_upsert", "delivery_report"} <= set(found)
+    assert "to_end" not in found and len(found) >= 88
+
+
 # ---- plan shape ----
 
 def _plan(df):
