@@ -111,6 +111,30 @@ def test_ratings_stream_partitions_every_row_once(spark, sf0001, scratch_dir):
     assert _rows(got_bad) == _rows(rejected)
 
 
+def test_ratings_stream_replays_a_crashed_batch_without_duplicates(spark, sf0001, scratch_dir, monkeypatch):
+    src = f"{scratch_dir}/src"
+    for chunk in _split_source(f"{sf0001}/rating_system.parquet", src, 2):
+        _land(chunk)
+    good, bad, ckpt = f"{scratch_dir}/good", f"{scratch_dir}/bad", f"{scratch_dir}/ckpt"
+    real = cleaning.write_batch
+    calls = []
+
+    def crash_after_first_write(df, path, batch_id):
+        real(df, path, batch_id)
+        calls.append(path)
+        if len(calls) == 1:
+            raise RuntimeError("simulated failure between the two writes of a batch")
+
+    monkeypatch.setattr(cleaning, "write_batch", crash_after_first_write)
+    with pytest.raises(Exception):
+        cleaning.start_ratings_load(spark, src, good, bad, ckpt).awaitTermination()
+    monkeypatch.setattr(cleaning, "write_batch", real)
+    cleaning.start_ratings_load(spark, src, good, bad, ckpt).awaitTermination()
+    valid, rejected = split_ratings(read_table(spark, sf0001, "rating_system"))
+    assert _rows(read_batches(spark, good, valid.schema).select(*valid.columns)) == _rows(valid)
+    assert _rows(read_batches(spark, bad, rejected.schema).select(*rejected.columns)) == _rows(rejected)
+
+
 def test_items_by_hour_stream_counts_survive_restart(spark, sf0001, scratch_dir):
     src = f"{scratch_dir}/src"
     chunks = _split_source(f"{sf0001}/customer_orders.parquet", src, 2)
