@@ -138,12 +138,13 @@ def order_item_labels(customer_orders: DataFrame, pizzas: DataFrame, toppings: D
     return _join_combo(numbered, labels).select("row_number_order", "order_id", "label")
 
 
-def _ingredient_counts(combos: DataFrame, toppings: DataFrame, weight: str | None = None) -> DataFrame:
-    """combo -> (topping_name, count) of its ingredient multiset (known toppings only)."""
-    ids = combos.select(*COMBO, *( [weight] if weight else []),
+def _ingredients(combos: DataFrame, toppings: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row per ingredient occurrence of each combination's multiset, named
+    (unknown toppings dropped), carrying the combination's ``weight`` column if given."""
+    carried = [weight] if weight else []
+    ids = combos.select(*COMBO, *carried,
                         F.explode(_multiset_ids("toppings", "exclusions", "extras")).alias("topping_id"))
-    named = ids.join(toppings.select("topping_id", "topping_name"), "topping_id")
-    return named
+    return ids.join(toppings.select("topping_id", "topping_name"), "topping_id")
 
 
 def ingredient_list(customer_orders: DataFrame, pizzas: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def ingredient_list(customer_orders: DataFrame, pizzas: DataFrame, toppings: Dat
     lines = clean_lines(customer_orders)
     numbered = number_lines(lines)
     combos = _combo_table(lines, pizzas)
-    counted = _ingredient_counts(combos, toppings).groupBy(*COMBO, "topping_name").agg(
+    counted = _ingredients(combos, toppings).groupBy(*COMBO, "topping_name").agg(
         F.count(F.lit(1)).alias("n")
     )
     item = F.when(F.col("n") >= 2, F.concat(F.col("n").cast("string"), F.lit("x"), F.col("topping_name"))) \
@@ -173,7 +174,7 @@ def ingredient_usage(customer_orders: DataFrame, runner_orders: DataFrame,
     delivered = lines.join(successes_per_order(runner_orders), "order_id")
     weights = delivered.groupBy(*COMBO).agg(F.sum("deliveries").alias("w"))
     combos = weights.join(pizzas.select("pizza_id", "toppings"), "pizza_id")
-    used = _ingredient_counts(combos, toppings, weight="w")
+    used = _ingredients(combos, toppings, weight="w")
     totals = used.groupBy("topping_name").agg(F.sum("w").cast("bigint").alias("quantity"))
     return totals.orderBy(F.desc("quantity"), F.asc("topping_name"))
 
