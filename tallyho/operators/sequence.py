@@ -56,6 +56,12 @@ def with_history(
     """
     key = list(key)
     bucket = bucket if bucket is not None else month_bucket(order[0])
+    # The window groups NULL keys into one history, but the edge join below
+    # cannot match NULL keys; so a NULL-key history is kept in a single bucket.
+    any_null_key = F.lit(False)
+    for k in key:
+        any_null_key = any_null_key | F.col(k).isNull()
+    bucket = F.when(any_null_key, F.lit(0)).otherwise(bucket)
     order_cols = [F.col(c) for c in order]
     sort_key = F.struct(*order_cols)
     b = df.withColumn(_BUCKET, bucket)
@@ -84,6 +90,9 @@ def with_history(
 
     with_inner = b.select("*", *inner)
     edges = b.groupBy(*key, _BUCKET).agg(*edge_aggs).select(*key, _BUCKET, *edge_cols)
+    # A plain equi-join on the window's own partitioning keys: the large side is
+    # not shuffled again. (Rows with a NULL key sit in one bucket, see above, so
+    # they never need an edge from another bucket.)
     joined = with_inner.join(edges, on=[*key, _BUCKET], how="left")
 
     out = [F.col(c) for c in df.columns]
@@ -94,7 +103,8 @@ def with_history(
         prv = F.coalesce(F.col("_seq_in_prev"), F.col("_seq_x_prev"))
         out += [prv.getField(c).alias(prev_prefix + c) for c in prev_cols]
     if rank:
-        out.append((F.col("_seq_x_off") + F.col("_seq_in_rank")).cast("bigint").alias(rank))
+        offset = F.coalesce(F.col("_seq_x_off"), F.lit(0))
+        out.append((offset + F.col("_seq_in_rank")).cast("bigint").alias(rank))
     return joined.select(*out)
 
 
