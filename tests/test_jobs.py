@@ -290,6 +290,36 @@ def test_no_python_in_plans(spark, sf0001, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_history_shuffles_the_data_once(spark):
+    import re
+
+    from tallyho.operators.sequence import with_history
+
+    df = spark.createDataFrame([(1, dt.date(2020, 1, 1), 1)], "k long, d date, p int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(with_history(df, ["k"], ["d"], next_cols=["p"], prev_cols=["p"], rank="r"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # One exchange of the rows for the window; the edge summary is exchanged for
+    # its aggregate, its window over buckets, and the join. Never the rows again.
+    on_bucket = [e for e in exchanges if "_seq_bucket" in e]
+    assert len(on_bucket) == 3, exchanges
+    assert len(exchanges) == 4, exchanges
+
+
+def test_numbering_never_gathers_the_rows(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(orders.clean_order_lines(Tables(spark, sf0001).customer_orders))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Only the per-range totals (one row per range) meet in a single partition.
+    assert plan.count("Exchange SinglePartition") == 1
+    assert "Exchange hashpartitioning(_num_range" in plan
+
+
 def test_year_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(subscriptions.run_annual_upgrades(spark, sf0001))
     assert "PushedFilters: [IsNotNull(start_date), GreaterThanOrEqual(start_date" in plan
