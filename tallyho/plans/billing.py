@@ -23,9 +23,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.operators.schedule import anchored_dates, drifting_dates
 from tallyho.operators.sequence import month_bucket, with_history, with_neighbour
 from tallyho.plans.subscriptions import HISTORY_KEY, HISTORY_ORDER, history
 from tallyho.sources.tables import Tables
@@ -35,31 +36,6 @@ PRO_PLANS = ("pro monthly", "pro annual")
 _FAR = dt.date(9999, 12, 31)
 
 
-def _months_between(start: Column, end: Column) -> Column:
-    return (F.year(end) * 12 + F.month(end)) - (F.year(start) * 12 + F.month(start))
-
-
-def drifting_dates(start: Column, end: Column, step_months: int) -> Column:
-    """Dates from ``start``, each ``step_months`` after the previous one
-    (month-end clamped, so the day can only drift down), up to ``end`` inclusive."""
-    steps = F.floor(_months_between(start, end) / F.lit(step_months)).cast("int") + F.lit(1)
-    grown = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(steps, F.lit(1))),
-        F.array(start),
-        lambda acc, _k: F.concat(acc, F.array(F.add_months(F.element_at(acc, -1), step_months))),
-    )
-    return F.when(end >= start, F.filter(grown, lambda d: d <= end)).otherwise(F.array().cast("array<date>"))
-
-
-def anchored_dates(start: Column, end: Column, step_months: int, inclusive: bool) -> Column:
-    """``start`` plus k * ``step_months`` months (day clamped to month end), up to ``end``."""
-    steps = F.floor(_months_between(start, end) / F.lit(step_months)).cast("int") + F.lit(1)
-    dates = F.transform(F.sequence(F.lit(0), F.greatest(steps, F.lit(0))),
-                        lambda k: F.add_months(start, k * F.lit(step_months)))
-    keep = (lambda d: d <= end) if inclusive else (lambda d: d < end)
-    return F.when(end >= start, F.filter(dates, keep)).otherwise(F.array().cast("array<date>"))
-
-
 def _paid_spells(subscriptions: DataFrame, plans: DataFrame, through: dt.date) -> DataFrame:
     """Non-trial plan rows up to ``through`` with the next row's plan and date."""
     h = history(subscriptions.where(F.col("start_date") <= F.lit(through)), plans)

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyho.operators.asof import nearest_events
 from tallyho.operators.copies import collapse_copies, expand_copies
 from tallyho.operators.ranking import rows_at_extreme, top_k
 from tallyho.sources.tables import Tables
@@ -83,12 +84,10 @@ def _member_sales(sales: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _purchase_at_join_edge(sales: DataFrame, members: DataFrame, menu: DataFrame, after: bool) -> DataFrame:
-    ms = _member_sales(sales, members)
-    if after:
-        eligible = ms.where(F.col("order_date") >= F.col("join_date"))
-    else:
-        eligible = ms.where(F.col("order_date") < F.col("join_date"))
-    edge = rows_at_extreme(eligible, ["customer_id"], "order_date", "min" if after else "max")
+    edge = nearest_events(
+        _daily(sales), members.select("customer_id", "join_date"), ["customer_id"],
+        "order_date", "join_date", direction="forward" if after else "backward",
+    )
     named = edge.join(menu, "product_id").select(
         "customer_id", "product_id", "order_date", "join_date", "product_name",
         F.col("price").cast("double").alias("price"), "copies",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.operators.validation import first_broken_rule
 from tallyho.plans.orders import run_clean_deliveries, run_clean_order_lines
 from tallyho.sources.sinks import table_root, write_table
 from tallyho.sources.tables import Tables
@@ -28,11 +29,8 @@ def rating_rules() -> list[tuple[str, Column]]:
 
 
 def first_violation(rules: list[tuple[str, Column]] | None = None) -> Column:
-    """Name of the first rule a row breaks, NULL when it breaks none."""
-    out = F.lit(None).cast("string")
-    for name, ok in reversed(rules or rating_rules()):
-        out = F.when(~F.coalesce(ok, F.lit(True)), F.lit(name)).otherwise(out)
-    return out
+    """Name of the first ratings rule a row breaks, NULL when it breaks none."""
+    return first_broken_rule(rules or rating_rules())
 
 
 def validated_ratings(rating_system: DataFrame) -> DataFrame:
