@@ -50,12 +50,15 @@ def with_history(
     ``order[0]`` within the key (ties share a rank).
 
     ``order`` must be a total order within a key (de-duplicate first) and
-    non-decreasing in ``bucket``; ``bucket`` defaults to the calendar month of
-    ``order[0]``, which must then be a non-NULL date. Rows with no next
-    (previous) row get NULLs.
+    non-decreasing in ``bucket`` (an integral column); ``bucket`` defaults to
+    the calendar month of ``order[0]``. Rows with no next (previous) row get
+    NULLs.
     """
     key = list(key)
     bucket = bucket if bucket is not None else month_bucket(order[0])
+    # A NULL leading order value sorts first in the window; give it the lowest
+    # bucket so the bucket order agrees and its edges still join.
+    bucket = F.coalesce(bucket.cast("long"), F.lit(-(2 ** 62)))
     # The window groups NULL keys into one history, but the edge join below
     # cannot match NULL keys; so a NULL-key history is kept in a single bucket.
     any_null_key = F.lit(False)
