@@ -90,6 +90,14 @@ class Tables:
         self.spark = spark
         self.root = root
 
+    def register_views(self, names: list[str] | None = None) -> list[str]:
+        """Register source tables (default: all) as temporary views of the
+        same name, read with their declared schemas, for ad-hoc ``spark.sql``."""
+        names = list(names or SCHEMAS)
+        for name in names:
+            getattr(self, name).createOrReplaceTempView(name)
+        return names
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)

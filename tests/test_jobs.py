@@ -267,6 +267,14 @@ def test_payment_schedule_upgrade_credit(spark):
     ]
 
 
+def test_source_tables_as_sql_views(spark, sf0001):
+    Tables(spark, sf0001).register_views(["plans", "subscriptions"])
+    got = spark.sql("SELECT p.plan_name, COUNT(*) AS n FROM subscriptions s JOIN plans p USING (plan_id) "
+                    "GROUP BY p.plan_name").collect()
+    assert sum(r["n"] for r in got) == Tables(spark, sf0001).subscriptions.join(
+        Tables(spark, sf0001).plans, "plan_id").count()
+
+
 def test_command_line_finds_every_job():
     from tallyho.__main__ import jobs
 
