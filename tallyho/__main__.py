@@ -44,6 +44,15 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def describe(name: str, job: Callable) -> str:
+    """First docstring line of the analysis behind a job (or of the job itself)."""
+    module = importlib.import_module(job.__module__)
+    target = getattr(module, name, None)
+    doc = inspect.getdoc(target) if inspect.isfunction(target) else None
+    doc = doc or inspect.getdoc(job) or ""
+    return doc.split("\n\n")[0].replace("\n", " ")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyho")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -58,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
     registry = jobs()
     if args.command == "list":
         for name, fn in registry.items():
-            print(f"{name:34s} {(fn.__module__ or '').rsplit('.', 1)[-1]}")
+            print(f"{name:34s} {fn.__module__.rsplit('.', 1)[-1]:14s} {describe(name, fn)}")
         return
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'python -m tallyho list'")

@@ -43,18 +43,22 @@ def _length() -> F.Column:
 
 
 def node_count(customer_nodes: DataFrame) -> DataFrame:
+    """Distinct node ids, whatever the region."""
     return customer_nodes.agg(F.count_distinct("node_id").alias("nodes"))
 
 
 def nodes_by_region(customer_nodes: DataFrame) -> DataFrame:
+    """Distinct node ids per region."""
     return customer_nodes.groupBy("region_id").agg(F.count_distinct("node_id").alias("num_nodes"))
 
 
 def allocations_by_region(customer_nodes: DataFrame) -> DataFrame:
+    """Distinct allocation spells with a customer per region (a customer counts once per spell)."""
     return spells(customer_nodes).groupBy("region_id").agg(F.count("customer_id").alias("allocations"))
 
 
 def customers_by_region(customer_nodes: DataFrame) -> DataFrame:
+    """Distinct customers allocated to each region."""
     return customer_nodes.groupBy("region_id").agg(F.count_distinct("customer_id").alias("customers"))
 
 

@@ -99,28 +99,34 @@ def delivered_lines(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
 # ---- order metrics ----
 
 def items_ordered(customer_orders: DataFrame) -> DataFrame:
+    """Pizzas ordered (lines with an order id), cancelled orders included."""
     return customer_orders.agg(F.count("order_id").alias("items"))
 
 
 def ordering_customers(customer_orders: DataFrame) -> DataFrame:
+    """Distinct customers who placed orders."""
     return customer_orders.agg(F.count_distinct("customer_id").alias("customers"))
 
 
 def unique_orders(customer_orders: DataFrame) -> DataFrame:
+    """Distinct orders placed, whatever became of them."""
     return customer_orders.agg(F.count_distinct("order_id").alias("orders"))
 
 
 def successful_deliveries(runner_orders: DataFrame) -> DataFrame:
+    """Successful distinct dispatch rows over all runners."""
     return deliveries(runner_orders).agg(F.count_if(is_successful("cancellation")).alias("deliveries"))
 
 
 def successful_deliveries_by_runner(runner_orders: DataFrame) -> DataFrame:
+    """Successful distinct dispatch rows per runner, 0 for runners with none."""
     return deliveries(runner_orders).groupBy("runner_id").agg(
         F.count_if(is_successful("cancellation")).alias("deliveries")
     )
 
 
 def delivered_by_product(customer_orders: DataFrame, runner_orders: DataFrame, pizzas: DataFrame) -> DataFrame:
+    """Delivered pizzas per pizza name (unknown pizza types drop out)."""
     d = delivered_lines(customer_orders.select("order_id", "pizza_id"), runner_orders)
     per_pizza = d.groupBy("pizza_id").agg(F.sum("deliveries").alias("items"))
     named = per_pizza.join(pizzas.select("pizza_id", "pizza_name"), "pizza_id")
@@ -128,29 +134,34 @@ def delivered_by_product(customer_orders: DataFrame, runner_orders: DataFrame, p
 
 
 def ordered_by_customer_product(customer_orders: DataFrame, pizzas: DataFrame) -> DataFrame:
+    """Pizzas of each type ordered by each customer, cancelled orders included."""
     per_pizza = customer_orders.groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("items"))
     named = per_pizza.join(pizzas.select("pizza_id", "pizza_name"), "pizza_id")
     return named.groupBy("customer_id", "pizza_name").agg(F.sum("items").cast("bigint").alias("items"))
 
 
 def largest_order(customer_orders: DataFrame) -> DataFrame:
+    """Most pizzas in one order, cancelled orders included."""
     per_order = customer_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
     return per_order.agg(F.max("n").alias("max_items"))
 
 
 def largest_delivered_order(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Most pizzas in one delivered order, each line counted once; NULL if none is delivered."""
     per_order = customer_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
     delivered = per_order.join(successes_per_order(runner_orders), "order_id", "left_semi")
     return delivered.agg(F.max("n").alias("max_items"))
 
 
 def delivered_with_both_changes(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Delivered pizzas that had both exclusions and extras."""
     both = is_present("exclusions") & is_present("extras")
     d = delivered_lines(customer_orders.where(both).select("order_id"), runner_orders)
     return d.agg(F.coalesce(F.sum("deliveries"), F.lit(0)).cast("bigint").alias("items"))
 
 
 def items_by_hour(customer_orders: DataFrame) -> DataFrame:
+    """Pizzas ordered per hour of day (hours with none are absent)."""
     return (
         customer_orders.where(F.col("order_time").isNotNull())
         .groupBy(F.hour("order_time").alias("hour_of_day"))
@@ -159,6 +170,7 @@ def items_by_hour(customer_orders: DataFrame) -> DataFrame:
 
 
 def orders_by_weekday(customer_orders: DataFrame) -> DataFrame:
+    """Distinct orders per English weekday name of the order time."""
     return (
         customer_orders.where(F.col("order_time").isNotNull())
         .groupBy(F.date_format("order_time", "EEEE").alias("weekday"))
@@ -167,6 +179,7 @@ def orders_by_weekday(customer_orders: DataFrame) -> DataFrame:
 
 
 def changes_by_customer(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Per customer, delivered pizzas without any change and with at least one."""
     changed = is_present("exclusions") | is_present("extras")
     lines = customer_orders.select("order_id", "customer_id", changed.alias("changed"))
     d = delivered_lines(lines, runner_orders)

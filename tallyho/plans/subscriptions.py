@@ -55,6 +55,7 @@ def _in_year(df: DataFrame, year: int) -> DataFrame:
 
 
 def subscriber_count(subscriptions: DataFrame) -> DataFrame:
+    """Distinct customers the service has ever had."""
     return subscriptions.agg(F.count_distinct("customer_id").alias("customers"))
 
 
@@ -65,6 +66,7 @@ def subscriber_count_approx(subscriptions: DataFrame, rsd: float = 0.005) -> Dat
 
 
 def trials_by_month_name(subscriptions: DataFrame, trial_plan_id: int = TRIAL_PLAN_ID) -> DataFrame:
+    """Trial starts per English month name, years merged."""
     trials = subscriptions.where(F.col("plan_id") == trial_plan_id).distinct()
     return trials.groupBy(F.date_format("start_date", "MMMM").alias("month_name")).agg(
         F.count(F.lit(1)).alias("trials")
@@ -72,6 +74,7 @@ def trials_by_month_name(subscriptions: DataFrame, trial_plan_id: int = TRIAL_PL
 
 
 def trials_by_month_start(subscriptions: DataFrame, trial_plan_id: int = TRIAL_PLAN_ID) -> DataFrame:
+    """Trial starts per calendar month, keyed by the month's first day."""
     trials = subscriptions.where(F.col("plan_id") == trial_plan_id).distinct()
     return trials.groupBy(F.trunc("start_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("trials")
@@ -79,6 +82,7 @@ def trials_by_month_start(subscriptions: DataFrame, trial_plan_id: int = TRIAL_P
 
 
 def plan_starts_after_year(subscriptions: DataFrame, plans: DataFrame, year: int = YEAR) -> DataFrame:
+    """Plan changes dated after ``year``, per plan name."""
     later = subscriptions.where(F.col("start_date") >= F.lit(dt.date(year + 1, 1, 1)))
     return history(later, plans).groupBy("plan_name").agg(F.count(F.lit(1)).alias("events"))
 

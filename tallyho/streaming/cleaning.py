@@ -78,6 +78,7 @@ def start_ratings_load(spark: SparkSession, source: str, ratings_table: str, qua
 # ---- jobs ----
 
 def run_order_lines_stream_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean arriving order lines into an append-only table; resumes exactly once."""
     source = source_of(tables_dir, "customer_orders")
     table, checkpoint = stream_locations(spark, "order_lines_clean", source)
     run_to_end(start_order_lines_clean(spark, source, table, checkpoint))
@@ -85,6 +86,7 @@ def run_order_lines_stream_clean(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_deliveries_stream_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type arriving dispatch rows into an append-only table; resumes exactly once."""
     source = source_of(tables_dir, "runner_orders")
     table, checkpoint = stream_locations(spark, "deliveries_clean", source)
     run_to_end(start_deliveries_clean(spark, source, table, checkpoint))
@@ -92,6 +94,8 @@ def run_deliveries_stream_clean(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_ratings_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate arriving ratings into a ratings table and a quarantine table;
+    returns the ratings table."""
     source = source_of(tables_dir, "rating_system")
     root, checkpoint = stream_locations(spark, "ratings_load", source)
     run_to_end(start_ratings_load(spark, source, f"{root}/ratings", f"{root}/quarantine", checkpoint))

@@ -105,6 +105,7 @@ def start_latest_rating(spark: SparkSession, source: str, table: str, checkpoint
 # ---- jobs ----
 
 def run_items_by_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of pizzas per hour of day over arriving order lines."""
     source = source_of(tables_dir, "customer_orders")
     table, checkpoint = stream_locations(spark, "items_by_hour", source)
     run_to_end(start_items_by_hour(spark, source, table, checkpoint))
@@ -112,6 +113,7 @@ def run_items_by_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_current_plan_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's current plan, merged from arriving plan changes (late rows included)."""
     source = source_of(tables_dir, "subscriptions")
     table, checkpoint = stream_locations(spark, "current_plan", source)
     plans = read_table(spark, tables_dir, "plans")
@@ -120,6 +122,7 @@ def run_current_plan_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_latest_rating_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current rating per order; a later valid rating replaces an earlier one."""
     source = source_of(tables_dir, "rating_system")
     table, checkpoint = stream_locations(spark, "latest_rating", source)
     run_to_end(start_latest_rating(spark, source, table, checkpoint))
