@@ -3,30 +3,34 @@
 Sources are Parquet tables read as streams of appended files with their
 declared schema (no inference, so a new file cannot change the schema).
 
-Two sink shapes are used:
+Three sink shapes are used:
 
 * Spark's file sink (``writeStream.format("parquet")``) for append-only
   results: its commit log and the query checkpoint give exactly-once output.
 * ``foreachBatch`` writers that store batch ``b`` in its own directory
   ``<table>/batch_id=b``, overwriting it. A batch replayed after a failure
   rewrites the same directory, so every input row lands exactly once.
-  Change logs written this way are read back with ``read_latest`` (the most
-  recent row per key).
+* ``merge_by_key`` for keyed tables (current values per key): the table is
+  split into hash buckets of the key, and each batch rewrites only the
+  buckets it touches. The new rows replace the stored rows of their keys, so
+  merging the same batch twice gives the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyho.sources.sinks import checkpoint_root, source_tag, table_root
 from tallyho.sources.tables import SCHEMAS, table_path
 
 BATCH_COL = "batch_id"
+BUCKET_COL = "key_bucket"
 
 
 def _as_pattern(path: str) -> str:
@@ -70,27 +74,48 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_latest(spark: SparkSession, path: str, schema, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Current rows of a change log: per key, the row of the latest batch
-    (then the greatest ``order`` values within it)."""
-    with_batch = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
-    log = spark.read.schema(with_batch).parquet(path)
-    latest = F.max_by(F.struct(*schema.fieldNames()), F.struct(BATCH_COL, *order))
-    current = log.groupBy(*key).agg(latest.alias("_row"))
-    return current.select("_row.*")
+def _with_bucket(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(BUCKET_COL, IntegerType())])
 
 
-def compact_log(spark: SparkSession, path: str, schema, key: Sequence[str], out: str,
-                order: Sequence[str] = ()) -> DataFrame:
-    """Write the current rows of a change log as one snapshot table at ``out``
-    (replacing an earlier snapshot there) and return it.
+def read_keyed(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The current rows of a table maintained by ``merge_by_key``."""
+    return spark.read.schema(_with_bucket(schema)).parquet(table).select(*schema.fieldNames())
 
-    Readers can then use the snapshot instead of folding the whole log; the
-    log itself is left untouched.
+
+def merge_by_key(changes: DataFrame, table: str, key: Sequence[str], *, staging: str, buckets: int = 64) -> None:
+    """Upsert ``changes`` (at most one row per key, full new values) into the
+    keyed Parquet table at ``table``.
+
+    Only the hash buckets that ``changes`` touches are read and rewritten:
+    their stored rows minus the changed keys, plus the changes. The merged
+    buckets are written to ``staging`` first (a table cannot be overwritten
+    by a query that reads it), then swapped in with a dynamic partition
+    overwrite, which leaves every other bucket untouched.
     """
-    current = read_latest(spark, path, schema, key, order)
-    current.write.mode("overwrite").parquet(out)
-    return spark.read.schema(current.schema).parquet(out)
+    spark = changes.sparkSession
+    key = list(key)
+    schema = changes.schema
+    bucket = F.pmod(F.hash(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+    tagged = changes.withColumn(BUCKET_COL, bucket)
+    # At most `buckets` small integers reach the driver.
+    touched = [r[0] for r in tagged.select(BUCKET_COL).distinct().collect()]
+    if not touched:
+        return
+    merged = tagged
+    try:
+        stored = spark.read.schema(_with_bucket(schema)).parquet(table)
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        kept = stored.where(F.col(BUCKET_COL).isin(touched)).join(tagged.select(*key), on=key, how="left_anti")
+        merged = kept.unionByName(tagged)
+    merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
+    (
+        spark.read.schema(_with_bucket(schema)).parquet(staging)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COL).parquet(table)
+    )
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -1,11 +1,12 @@
 """Stateful streams: running counts and current-value tables kept by key.
 
-The merge state lives in Spark's state store (checkpointed with the query),
-so a restart resumes from the last committed batch without recounting. Each
-micro-batch emits only the keys it changed (update mode) and stores them as
-one batch directory of a change log; ``read_latest`` turns the log into the
-current table (latest batch per key). Per batch the work is proportional to
-the rows that arrived, never to the size of the table.
+The running values live in Spark's state store (checkpointed with the
+query), so a restart resumes from the last committed batch without
+recounting. Each micro-batch emits only the keys it changed (update mode),
+with their full new values, and ``merge_by_key`` merges them into the keyed
+table: only the hash buckets holding changed keys are rewritten. Because a
+batch carries full values rather than increments, merging a replayed batch
+again leaves the same table, so restarts are exactly-once.
 
 For very many keys, run these queries with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so state lives on local
@@ -14,6 +15,8 @@ disk rather than executor memory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.plans.ratings import split_ratings
 from tallyho.sources.tables import read_table
-from tallyho.streaming.io import read_latest, read_stream, run_to_end, source_of, stream_locations, write_batch
+from tallyho.streaming.io import merge_by_key, read_keyed, read_stream, run_to_end, source_of, stream_locations
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -39,16 +42,23 @@ LATEST_RATING_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("rating", T.IntegerType()),
     T.StructField("review", T.StringType()),
-    T.StructField("arrival", T.LongType()),
 ])
 
 
-def _changes_to_log(changes: DataFrame, table: str, checkpoint: str, trigger: dict, shape=None) -> StreamingQuery:
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(shape(batch) if shape else batch, table, batch_id)
+def _merge_each_batch(changes: DataFrame, key: list[str], table: str, checkpoint: str, trigger: dict,
+                      shape: Callable[[DataFrame], DataFrame], output_mode: str, buckets: int) -> StreamingQuery:
+    staging, incoming = f"{table}.staging", f"{table}.incoming"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Evaluate the micro-batch once (it carries the state update) by storing
+        # its changes; the merge then reads that small table as often as it needs.
+        shaped = shape(batch)
+        shaped.write.mode("overwrite").parquet(incoming)
+        changes = batch.sparkSession.read.schema(shaped.schema).parquet(incoming)
+        merge_by_key(changes, table, key, staging=staging, buckets=buckets)
 
     return (
-        changes.writeStream.outputMode("update").foreachBatch(store)
+        changes.writeStream.outputMode(output_mode).foreachBatch(merge)
         .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
 
@@ -60,11 +70,13 @@ def start_items_by_hour(spark: SparkSession, source: str, table: str, checkpoint
     counts = s.where(F.col("order_time").isNotNull()).groupBy(
         F.hour("order_time").alias("hour_of_day")
     ).agg(F.count(F.lit(1)).alias("items"))
-    return _changes_to_log(counts, table, checkpoint, trigger)
+    return _merge_each_batch(counts, ["hour_of_day"], table, checkpoint, trigger,
+                             lambda b: b.select("hour_of_day", "items"), "update", buckets=4)
 
 
 def start_current_plan(spark: SparkSession, source: str, plans: DataFrame, table: str, checkpoint: str,
-                       trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+                       buckets: int = 64) -> StreamingQuery:
     """Each customer's current plan: the row last by (start_date, plan_id).
 
     The state keeps the greatest (start_date, plan_id) per customer, so a late
@@ -78,28 +90,28 @@ def start_current_plan(spark: SparkSession, source: str, plans: DataFrame, table
         named = rows.join(plans.select("plan_id", "plan_name"), "plan_id", "left")
         return named.select("customer_id", "plan_id", "plan_name", "since")
 
-    return _changes_to_log(current, table, checkpoint, trigger, shape)
+    return _merge_each_batch(current, ["customer_id"], table, checkpoint, trigger, shape, "update", buckets)
 
 
 def start_latest_rating(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+                        buckets: int = 64) -> StreamingQuery:
     """One current rating per order: a valid rating replaces any earlier one.
 
-    Arrival order decides: later batches win, and within a batch the later
-    row (file order) wins. Ratings that break the table rules never replace
-    a stored rating.
+    Arrival order decides: a later batch replaces the stored rating, and
+    within a batch the later row (file order) wins. Ratings that break the
+    table rules never replace a stored rating.
     """
     s = read_stream(spark, source, "rating_system", max_files_per_trigger)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def shape(batch: DataFrame) -> DataFrame:
         valid, _ = split_ratings(batch)
         arrived = valid.withColumn("arrival", F.monotonically_increasing_id())
-        latest = arrived.groupBy("order_id").agg(
-            F.max_by(F.struct("rating", "review", "arrival"), "arrival").alias("r")
-        ).select("order_id", "r.rating", "r.review", "r.arrival")
-        write_batch(latest, table, batch_id)
+        return arrived.groupBy("order_id").agg(
+            F.max_by(F.struct("rating", "review"), "arrival").alias("r")
+        ).select("order_id", "r.rating", "r.review")
 
-    return s.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return _merge_each_batch(s, ["order_id"], table, checkpoint, trigger, shape, "append", buckets)
 
 
 # ---- jobs ----
@@ -109,7 +121,7 @@ def run_items_by_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = source_of(tables_dir, "customer_orders")
     table, checkpoint = stream_locations(spark, "items_by_hour", source)
     run_to_end(start_items_by_hour(spark, source, table, checkpoint))
-    return read_latest(spark, table, HOURLY_SCHEMA, ["hour_of_day"])
+    return read_keyed(spark, table, HOURLY_SCHEMA)
 
 
 def run_current_plan_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +130,7 @@ def run_current_plan_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, checkpoint = stream_locations(spark, "current_plan", source)
     plans = read_table(spark, tables_dir, "plans")
     run_to_end(start_current_plan(spark, source, plans, table, checkpoint))
-    return read_latest(spark, table, CURRENT_PLAN_SCHEMA, ["customer_id"])
+    return read_keyed(spark, table, CURRENT_PLAN_SCHEMA)
 
 
 def run_latest_rating_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +138,7 @@ def run_latest_rating_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = source_of(tables_dir, "rating_system")
     table, checkpoint = stream_locations(spark, "latest_rating", source)
     run_to_end(start_latest_rating(spark, source, table, checkpoint))
-    return read_latest(spark, table, LATEST_RATING_SCHEMA, ["order_id"], order=["arrival"]).drop("arrival")
+    return read_keyed(spark, table, LATEST_RATING_SCHEMA)
 
 
 # ---- reference SQL (DuckDB dialect): the final tables once every row has arrived ----

@@ -12,7 +12,7 @@ from tallyho.plans.orders import clean_delivery_rows, clean_lines
 from tallyho.plans.ratings import split_ratings
 from tallyho.sources.tables import SCHEMAS, Tables, read_table
 from tallyho.streaming import cleaning, state
-from tallyho.streaming.io import compact_log, read_batches, read_latest
+from tallyho.streaming.io import read_batches, read_keyed
 
 
 def _rows(df):
@@ -135,6 +135,23 @@ def test_ratings_stream_replays_a_crashed_batch_without_duplicates(spark, sf0001
     assert _rows(read_batches(spark, bad, rejected.schema).select(*rejected.columns)) == _rows(rejected)
 
 
+def test_merge_by_key_is_idempotent_and_local(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from tallyho.streaming.io import merge_by_key
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    table, staging = f"{scratch_dir}/t", f"{scratch_dir}/t.staging"
+    merge_by_key(spark.createDataFrame([(i, "a") for i in range(50)], schema), table, ["k"],
+                 staging=staging, buckets=8)
+    change = spark.createDataFrame([(3, "b"), (77, "c")], schema)
+    merge_by_key(change, table, ["k"], staging=staging, buckets=8)
+    once = _rows(read_keyed(spark, table, schema))
+    merge_by_key(change, table, ["k"], staging=staging, buckets=8)  # a replayed batch
+    assert _rows(read_keyed(spark, table, schema)) == once
+    assert once == sorted([(i, "a") for i in range(50) if i != 3] + [(3, "b"), (77, "c")], key=str)
+
+
 def test_items_by_hour_stream_counts_survive_restart(spark, sf0001, scratch_dir):
     src = f"{scratch_dir}/src"
     chunks = _split_source(f"{sf0001}/customer_orders.parquet", src, 2)
@@ -143,11 +160,9 @@ def test_items_by_hour_stream_counts_survive_restart(spark, sf0001, scratch_dir)
     state.start_items_by_hour(spark, src, out, ckpt).awaitTermination()
     _land(chunks[1])
     state.start_items_by_hour(spark, src, out, ckpt).awaitTermination()
-    got = read_latest(spark, out, state.HOURLY_SCHEMA, ["hour_of_day"])
+    got = read_keyed(spark, out, state.HOURLY_SCHEMA)
     want = orders.items_by_hour(read_table(spark, sf0001, "customer_orders"))
     assert _rows(got) == _rows(want)
-    snapshot = compact_log(spark, out, state.HOURLY_SCHEMA, ["hour_of_day"], f"{scratch_dir}/snapshot")
-    assert _rows(snapshot) == _rows(want)
 
 
 def test_current_plan_upsert_ignores_late_older_rows(spark, sf0001, scratch_dir):
@@ -164,7 +179,7 @@ def test_current_plan_upsert_ignores_late_older_rows(spark, sf0001, scratch_dir)
     state.start_current_plan(spark, src, plans, out, ckpt).awaitTermination()
     _write_rows(later, schema, f"{src}/b.parquet")
     state.start_current_plan(spark, src, plans, out, ckpt).awaitTermination()
-    got = _rows(read_latest(spark, out, state.CURRENT_PLAN_SCHEMA, ["customer_id"]))
+    got = _rows(read_keyed(spark, out, state.CURRENT_PLAN_SCHEMA))
     assert got == sorted([(1, 1, "basic monthly", dt.date(2020, 1, 8)), (2, 4, "churn", dt.date(2020, 3, 1)),
                           (3, 9, None, dt.date(2020, 3, 1))], key=str)
 
@@ -179,7 +194,7 @@ def test_latest_rating_replaces_earlier_rating(spark, scratch_dir):
     state.start_latest_rating(spark, src, out, ckpt).awaitTermination()
     _write_rows([(10, 5, "hot now"), (11, 9, "typo"), (12, None, None)], schema, f"{src}/b.parquet")
     state.start_latest_rating(spark, src, out, ckpt).awaitTermination()
-    got = _rows(read_latest(spark, out, state.LATEST_RATING_SCHEMA, ["order_id"], ["arrival"]).drop("arrival"))
+    got = _rows(read_keyed(spark, out, state.LATEST_RATING_SCHEMA))
     assert got == sorted([(10, 5, "hot now"), (11, 4, "fine"), (12, None, None)], key=str)
 
 
