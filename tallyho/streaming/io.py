@@ -83,7 +83,16 @@ def read_keyed(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     return spark.read.schema(_with_bucket(schema)).parquet(table).select(*schema.fieldNames())
 
 
-def merge_by_key(changes: DataFrame, table: str, key: Sequence[str], *, staging: str, buckets: int = 64) -> None:
+def _staged_batch(spark: SparkSession, marker: str) -> int | None:
+    try:
+        row = spark.read.schema("batch_id long").parquet(marker).first()
+    except AnalysisException:
+        return None
+    return row[0] if row else None
+
+
+def merge_by_key(changes: DataFrame, table: str, key: Sequence[str], *, staging: str, buckets: int = 64,
+                 batch_id: int | None = None) -> None:
     """Upsert ``changes`` (at most one row per key, full new values) into the
     keyed Parquet table at ``table``.
 
@@ -92,25 +101,34 @@ def merge_by_key(changes: DataFrame, table: str, key: Sequence[str], *, staging:
     buckets are written to ``staging`` first (a table cannot be overwritten
     by a query that reads it), then swapped in with a dynamic partition
     overwrite, which leaves every other bucket untouched.
+
+    With ``batch_id`` given, a completed staging copy is stamped with it. A
+    replay of the same batch (after a failure during the swap, when a bucket
+    may already be gone from ``table``) then redoes only the swap from the
+    staging copy, which holds every merged bucket in full.
     """
     spark = changes.sparkSession
     key = list(key)
     schema = changes.schema
-    bucket = F.pmod(F.hash(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-    tagged = changes.withColumn(BUCKET_COL, bucket)
-    # At most `buckets` small integers reach the driver.
-    touched = [r[0] for r in tagged.select(BUCKET_COL).distinct().collect()]
-    if not touched:
-        return
-    merged = tagged
-    try:
-        stored = spark.read.schema(_with_bucket(schema)).parquet(table)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        kept = stored.where(F.col(BUCKET_COL).isin(touched)).join(tagged.select(*key), on=key, how="left_anti")
-        merged = kept.unionByName(tagged)
-    merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
+    marker = f"{staging}.batch"
+    if batch_id is None or _staged_batch(spark, marker) != batch_id:
+        bucket = F.pmod(F.hash(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+        tagged = changes.withColumn(BUCKET_COL, bucket)
+        # At most `buckets` small integers reach the driver.
+        touched = [r[0] for r in tagged.select(BUCKET_COL).distinct().collect()]
+        if not touched:
+            return
+        merged = tagged
+        try:
+            stored = spark.read.schema(_with_bucket(schema)).parquet(table)
+        except AnalysisException:
+            stored = None
+        if stored is not None:
+            kept = stored.where(F.col(BUCKET_COL).isin(touched)).join(tagged.select(*key), on=key, how="left_anti")
+            merged = kept.unionByName(tagged)
+        merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
+        if batch_id is not None:
+            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
     (
         spark.read.schema(_with_bucket(schema)).parquet(staging)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

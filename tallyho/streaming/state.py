@@ -55,7 +55,7 @@ def _merge_each_batch(changes: DataFrame, key: list[str], table: str, checkpoint
         shaped = shape(batch)
         shaped.write.mode("overwrite").parquet(incoming)
         changes = batch.sparkSession.read.schema(shaped.schema).parquet(incoming)
-        merge_by_key(changes, table, key, staging=staging, buckets=buckets)
+        merge_by_key(changes, table, key, staging=staging, buckets=buckets, batch_id=batch_id)
 
     return (
         changes.writeStream.outputMode(output_mode).foreachBatch(merge)

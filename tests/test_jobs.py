@@ -152,6 +152,31 @@ def test_merge_by_key_is_idempotent_and_local(spark, scratch_dir):
     assert once == sorted([(i, "a") for i in range(50) if i != 3] + [(3, "b"), (77, "c")], key=str)
 
 
+def test_merge_by_key_recovers_a_swap_cut_short(spark, scratch_dir):
+    import glob
+    import shutil
+
+    from pyspark.sql import types as T
+
+    from tallyho.streaming.io import BUCKET_COL, merge_by_key
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    table, staging = f"{scratch_dir}/t", f"{scratch_dir}/t.staging"
+    merge_by_key(spark.createDataFrame([(i, "a") for i in range(40)], schema), table, ["k"],
+                 staging=staging, buckets=4, batch_id=0)
+    change = spark.createDataFrame([(1, "b")], schema)
+    merge_by_key(change, table, ["k"], staging=staging, buckets=4, batch_id=1)
+    expected = _rows(read_keyed(spark, table, schema))
+    # Simulate a failure in the middle of the swap: the touched bucket was
+    # removed from the table but its replacement never arrived.
+    touched = spark.createDataFrame([(1,)], "k long").select(F.pmod(F.hash("k"), F.lit(4))).first()[0]
+    for d in glob.glob(f"{table}/{BUCKET_COL}={touched}"):
+        shutil.rmtree(d)
+    merge_by_key(change, table, ["k"], staging=staging, buckets=4, batch_id=1)  # the replay
+    assert _rows(read_keyed(spark, table, schema)) == expected
+    assert len(expected) == 40
+
+
 def test_items_by_hour_stream_counts_survive_restart(spark, sf0001, scratch_dir):
     src = f"{scratch_dir}/src"
     chunks = _split_source(f"{sf0001}/customer_orders.parquet", src, 2)
