@@ -59,9 +59,15 @@ def subscriber_count(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.agg(F.count_distinct("customer_id").alias("customers"))
 
 
-def subscriber_count_approx(subscriptions: DataFrame, rsd: float = 0.005) -> DataFrame:
+def subscriber_count_approx(subscriptions: DataFrame, rsd: float = 0.0065) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers: fixed memory per task,
-    mergeable partial sketches, and the same answer for the same input."""
+    mergeable partial sketches, and the same answer for the same input.
+
+    rsd 0.0065 gives 2^15 registers, a standard error of about 0.57%, so a 2%
+    error bound sits about 3.5 standard errors out (small counts are nearly
+    exact). The sketch's cost is per task, not per row; 2^16 registers would
+    halve the risk at twice that fixed cost.
+    """
     return subscriptions.agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"))
 
 
