@@ -125,6 +125,18 @@ def test_loyalty_matching_is_exact(spark):
     assert summary == {"LC01": (35.0, 2, 20.0, 700.0), "LC03": (0.0, 0, 0.0, 0.0)}
 
 
+def test_runner_signup_weeks(spark):
+    from tallyho.plans import delivery
+
+    # Made-up runners: one before the 7-day origin, one with no date, a batch on the first day.
+    runners = _df(spark, "runners", [(1, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 1)), (3, dt.date(2021, 1, 8)),
+                                     (4, dt.date(2020, 12, 31)), (5, None), (6, dt.date(2021, 1, 7))])
+    weeks = {r["runner_id"]: r["week"] for r in delivery.runner_signup_week(runners).collect()}
+    assert weeks == {1: 53, 2: 53, 3: 1, 4: 53, 5: None, 6: 1}
+    periods = {r["week_start"]: r["runners"] for r in delivery.runner_signups_by_week(runners).collect()}
+    assert periods == {dt.date(2021, 1, 1): 3, dt.date(2021, 1, 8): 1, dt.date(2020, 12, 25): 1}
+
+
 def test_node_stays_join_back_to_back_spells(spark):
     # Made-up spells: customer 1 stays on node 2 across two spells, then node 3
     # (open); customer 2 has a repeated row and a NULL open end.
