@@ -223,6 +223,16 @@ def test_latest_rating_replaces_earlier_rating(spark, scratch_dir):
     assert got == sorted([(10, 5, "hot now"), (11, 4, "fine"), (12, None, None)], key=str)
 
 
+def test_latest_rating_upsert_matches_a_plain_loop(spark, sf0001):
+    got = state.run_latest_rating_upsert(spark, sf0001)
+    latest = {}
+    for r in pq.read_table(f"{sf0001}/rating_system.parquet").to_pylist():
+        valid = (r["rating"] is None or 1 <= r["rating"] <= 5) and (r["review"] is None or len(r["review"]) <= 150)
+        if valid:
+            latest[r["order_id"]] = (r["order_id"], r["rating"], r["review"])
+    assert _rows(got) == sorted(latest.values(), key=str)
+
+
 # ---- approximate answers stay inside their promised error ----
 
 def test_subscriber_count_approx_within_two_percent(spark, sf001):
