@@ -11,6 +11,12 @@ rows in earlier buckets. Those come from a one-row-per-bucket summary whose
 per-key size is bounded by the number of buckets (months in the history),
 not by the number of rows.
 
+What stays in one task is one (key, bucket). In the histories built here that
+is bounded by construction: de-duplicated plan changes hold at most one row
+per plan per customer-day, payments at most one per plan row per month, and
+node spells a handful per customer-month. A caller with denser histories
+passes a finer ``bucket`` (a day, an hour).
+
 Plan shape: one exchange of the data on ``(key, bucket)`` for the window,
 one partial aggregate of bucket edges, a small window over the edges, and a
 join that re-uses the window's partitioning on the large side. Next values,
