@@ -46,6 +46,11 @@ def number_rows(
     ``leading`` names an integral column that ``order`` sorts by first
     (ascending, NULLs last). Rows equal in every column are interchangeable
     and take consecutive numbers.
+
+    The numbers are right for any range width: ranges follow the leading
+    column's order, and each range is offset by the rows of all earlier
+    ranges. The width only balances the work, so the statistics pass that
+    picks it may be stale without harm.
     """
     cols = df.columns
     lead = F.col(leading)
