@@ -320,8 +320,9 @@ FAVOURITE_PRODUCT_SQL = """
 WITH c AS (SELECT s.customer_id, m.product_name, COUNT(*) AS purchases
            FROM dish_sales s JOIN menu m ON s.product_id = m.product_id
            GROUP BY s.customer_id, m.product_name)
-SELECT customer_id, product_name, purchases FROM c
-WHERE purchases = (SELECT MAX(purchases) FROM c c2 WHERE c2.customer_id = c.customer_id)
+SELECT customer_id, product_name, purchases
+FROM (SELECT *, MAX(purchases) OVER (PARTITION BY customer_id) AS best FROM c) t
+WHERE purchases = best
 """
 
 FIRST_PURCHASE_AS_MEMBER_SQL = """
