@@ -64,7 +64,8 @@ def compare(df: DataFrame, con, sql: str, places: int = 6, ordered: bool = False
     if len(got) != len(want):
         problems.append(f"row counts differ: spark={len(got)} duckdb={len(want)}")
     if got != want:
-        diff_g = [r for r in got if r not in set(want)][:5]
-        diff_w = [r for r in want if r not in set(got)][:5]
+        want_set, got_set = set(want), set(got)
+        diff_g = [r for r in got if r not in want_set][:5]
+        diff_w = [r for r in want if r not in got_set][:5]
         problems.append(f"values differ; spark-only={diff_g} duckdb-only={diff_w}")
     return problems
