@@ -148,3 +148,15 @@ def near_duplicate_groups(
     return prints.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
+    """One document of each near-duplicate group: that with the smallest id.
+
+    Options as in :func:`near_duplicate_groups`. Of equal rows one stays. A group
+    without any id keeps its different texts.
+    """
+    key, text = options.get("key", "doc_id"), options.get("text", "text")
+    groups = near_duplicate_groups(docs, **options)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
+    return docs.join(first, docs[key].eqNullSafe(F.col("_first")), "left_semi").dropDuplicates([key, text])
