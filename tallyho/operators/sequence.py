@@ -50,6 +50,7 @@ def with_history(
     next_prefix: str = "next_",
     prev_prefix: str = "prev_",
     bucket: Column | None = None,
+    short: bool = False,
 ) -> DataFrame:
     """Add, per row, values from the next and previous rows of the same ``key``
     in ascending ``order``, and optionally ``rank``: the ``rank()`` of
@@ -59,8 +60,19 @@ def with_history(
     non-decreasing in ``bucket`` (an integral column); ``bucket`` defaults to
     the calendar month of ``order[0]``. Rows with no next (previous) row get
     NULLs.
+
+    ``short`` says that no key has more rows than a task can sort, as with a
+    customer's distinct plan changes. One plain window does the work then, and
+    the input is read once.
     """
     key = list(key)
+    if short:
+        by_order = Window.partitionBy(*key).orderBy(*order)
+        added = [F.lead(c).over(by_order).alias(next_prefix + c) for c in next_cols]
+        added += [F.lag(c).over(by_order).alias(prev_prefix + c) for c in prev_cols]
+        if rank:
+            added.append(F.rank().over(Window.partitionBy(*key).orderBy(order[0])).cast("bigint").alias(rank))
+        return df.select("*", *added)
     bucket = bucket if bucket is not None else month_bucket(order[0])
     # A NULL leading order value sorts first in the window; give it the lowest
     # bucket so the bucket order agrees and its edges still join.
@@ -126,13 +138,14 @@ def with_neighbour(
     direction: str = "next",
     prefix: str | None = None,
     bucket: Column | None = None,
+    short: bool = False,
 ) -> DataFrame:
     """Add ``<prefix><c>`` for each ``c`` in ``carry`` from the next (or
     previous) row of the same ``key``; see ``with_history``."""
     if direction == "next":
-        return with_history(df, key, order, next_cols=carry, next_prefix=prefix or "next_", bucket=bucket)
+        return with_history(df, key, order, next_cols=carry, next_prefix=prefix or "next_", bucket=bucket, short=short)
     if direction == "previous":
-        return with_history(df, key, order, prev_cols=carry, prev_prefix=prefix or "prev_", bucket=bucket)
+        return with_history(df, key, order, prev_cols=carry, prev_prefix=prefix or "prev_", bucket=bucket, short=short)
     raise ValueError("direction must be 'next' or 'previous'")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators.schedule import anchored_dates, drifting_dates
-from tallyho.operators.sequence import month_bucket, with_history, with_neighbour
+from tallyho.operators.sequence import with_history, with_neighbour
 from tallyho.plans.subscriptions import HISTORY_KEY, HISTORY_ORDER, history
 from tallyho.sources.tables import Tables
 
@@ -40,7 +40,7 @@ def _paid_spells(subscriptions: DataFrame, plans: DataFrame, through: dt.date) -
     """Non-trial plan rows up to ``through`` with the next row's plan and date."""
     h = history(subscriptions.where(F.col("start_date") <= F.lit(through)), plans)
     h = h.where(F.col("plan_name") != "trial")
-    return with_neighbour(h, HISTORY_KEY, HISTORY_ORDER, ["plan_name", "start_date"], direction="next")
+    return with_neighbour(h, HISTORY_KEY, HISTORY_ORDER, ["plan_name", "start_date"], direction="next", short=True)
 
 
 def _credit_and_rank(payments: DataFrame) -> DataFrame:
@@ -49,8 +49,7 @@ def _credit_and_rank(payments: DataFrame) -> DataFrame:
     p = payments.withColumn("_pay_sort", sort)
     # Previous payment (by date, then plan start) and the rank by date, in one pass.
     order = ["_pay_sort", "start_date", "plan_id"]
-    p = with_history(p, HISTORY_KEY, order, prev_cols=["plan_name", "price"], rank="payment_order",
-                     bucket=month_bucket("_pay_sort"))
+    p = with_history(p, HISTORY_KEY, order, prev_cols=["plan_name", "price"], rank="payment_order", short=True)
     credit = F.col("plan_name").isin(*PRO_PLANS) & (F.col("prev_plan_name") == "basic monthly")
     p = p.withColumn("payment", F.when(credit, F.col("price") - F.col("prev_price")).otherwise(F.col("price")))
     return p.select(

@@ -28,7 +28,7 @@ from tallyho.functions.text import (
     parse_pickup_time,
 )
 from tallyho.operators.numbering import number_rows
-from tallyho.sources.sinks import table_root, write_table
+from tallyho.sources.sinks import source_tag, table_root, write_table
 from tallyho.sources.tables import Tables
 
 LINE_ORDER = ("order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
@@ -194,13 +194,13 @@ def changes_by_customer(customer_orders: DataFrame, runner_orders: DataFrame) ->
 
 def run_clean_order_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Clean and number the order lines and store them, replacing an earlier copy."""
-    out = out or f"{table_root(spark)}/clean_order_lines"
+    out = out or f"{table_root(spark)}/clean_order_lines-{source_tag(tables_dir)}"
     return write_table(clean_order_lines(Tables(spark, tables_dir).customer_orders), out)
 
 
 def run_clean_deliveries(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Type the dispatch rows and store them, replacing an earlier copy."""
-    out = out or f"{table_root(spark)}/clean_deliveries"
+    out = out or f"{table_root(spark)}/clean_deliveries-{source_tag(tables_dir)}"
     return write_table(clean_delivery_rows(Tables(spark, tables_dir).runner_orders), out)
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators.validation import first_broken_rule
-from tallyho.plans.orders import run_clean_deliveries, run_clean_order_lines
-from tallyho.sources.sinks import table_root, write_table
+from tallyho.plans.orders import clean_delivery_rows, clean_lines
+from tallyho.sources.sinks import source_tag, table_root, write_table
 from tallyho.sources.tables import Tables
 
 RATING_MIN, RATING_MAX = 1, 5
@@ -46,10 +46,10 @@ def split_ratings(rating_system: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def delivery_report(ratings: DataFrame, clean_deliveries: DataFrame, clean_lines: DataFrame) -> DataFrame:
+def delivery_report(ratings: DataFrame, clean_deliveries: DataFrame, order_lines: DataFrame) -> DataFrame:
     """One row per (valid rating, uncancelled delivery, order summary) match on order_id."""
     d = clean_deliveries.distinct().where(F.col("cancellation").isNull()).drop("cancellation")
-    summary = clean_lines.groupBy("order_id").agg(
+    summary = order_lines.groupBy("order_id").agg(
         F.max("customer_id").alias("customer_id"),
         F.max("order_time").alias("order_time"),
         F.count(F.lit(1)).alias("num_pizza"),
@@ -74,20 +74,19 @@ def run_load_validated_ratings(spark: SparkSession, tables_dir: str, out: str |
                                rejects: str | None = None) -> DataFrame:
     """Store valid ratings (replacing the table) and rejected rows with their
     reason; return the stored ratings table."""
-    root = table_root(spark)
-    out = out or f"{root}/ratings"
-    rejects = rejects or f"{root}/ratings_rejected"
+    root, tag = table_root(spark), source_tag(tables_dir)
+    out = out or f"{root}/ratings-{tag}"
+    rejects = rejects or f"{root}/ratings_rejected-{tag}"
     valid, rejected = split_ratings(Tables(spark, tables_dir).rating_system)
     write_table(rejected, rejects)
     return write_table(valid, out)
 
 
 def run_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean lines and deliveries, load validated ratings, then report from the stored tables."""
-    lines = run_clean_order_lines(spark, tables_dir)
-    dels = run_clean_deliveries(spark, tables_dir)
-    ratings = run_load_validated_ratings(spark, tables_dir)
-    return delivery_report(ratings, dels, lines)
+    """Report on valid ratings from cleaned lines and deliveries. Lines are counted, not numbered."""
+    t = Tables(spark, tables_dir)
+    valid, _ = split_ratings(t.rating_system)
+    return delivery_report(valid, clean_delivery_rows(t.runner_orders), clean_lines(t.customer_orders))
 
 
 # ---- reference SQL (DuckDB dialect) ----

@@ -42,11 +42,11 @@ def history(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _with_next(h: DataFrame, carry=("plan_name", "start_date")) -> DataFrame:
-    return with_neighbour(h, HISTORY_KEY, HISTORY_ORDER, list(carry), direction="next")
+    return with_neighbour(h, HISTORY_KEY, HISTORY_ORDER, list(carry), direction="next", short=True)
 
 
 def _with_prev(h: DataFrame, carry=("plan_name",)) -> DataFrame:
-    return with_neighbour(h, HISTORY_KEY, HISTORY_ORDER, list(carry), direction="previous")
+    return with_neighbour(h, HISTORY_KEY, HISTORY_ORDER, list(carry), direction="previous", short=True)
 
 
 def _in_year(df: DataFrame, year: int) -> DataFrame:

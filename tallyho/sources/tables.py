@@ -50,6 +50,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("customer_id", _L), ("region_id", _I), ("node_id", _I),
         ("start_date", _D), ("end_date", _D),
     ),
+    "customer_transactions": _schema(
+        ("txn_id", _L), ("customer_id", _L), ("txn_date", _D), ("txn_type", _S), ("txn_amount", _MONEY),
+    ),
 }
 
 # Fixed-size lookup tables. Their row counts do not grow with the fact

@@ -20,6 +20,7 @@ from tallyho.sources.tables import SCHEMAS
 from tallyho.streaming.io import (
     read_batches,
     read_stream,
+    require_progress,
     run_to_end,
     source_of,
     stream_locations,
@@ -34,6 +35,7 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _append_to_files(cleaned: DataFrame, table: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    require_progress(cleaned.sparkSession, table, checkpoint)
     return (
         cleaned.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -60,17 +62,15 @@ def start_ratings_load(spark: SparkSession, source: str, ratings_table: str, qua
                        checkpoint: str, trigger: dict = AVAILABLE_NOW,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Validate arriving ratings: valid rows to ``ratings_table``, rejected rows
-    with their reason to ``quarantine_table``; one read of each batch."""
+    with their reason to ``quarantine_table``. A batch may be any size, so it is
+    read twice rather than held in memory."""
+    require_progress(spark, ratings_table, checkpoint)
     s = read_stream(spark, source, "rating_system", max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            valid, rejected = split_ratings(batch)
-            write_batch(valid, ratings_table, batch_id)
-            write_batch(rejected, quarantine_table, batch_id)
-        finally:
-            batch.unpersist()
+        valid, rejected = split_ratings(batch)
+        write_batch(valid, ratings_table, batch_id)
+        write_batch(rejected, quarantine_table, batch_id)
 
     return s.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

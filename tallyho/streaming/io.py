@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tallyho.sources.sinks import checkpoint_root, source_tag, table_root
+from tallyho.sources.sinks import source_tag, table_root
 from tallyho.sources.tables import SCHEMAS, table_path
 
 BATCH_COL = "batch_id"
@@ -55,9 +55,26 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trig
 
 
 def stream_locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """(output table path, checkpoint path) for stream ``name`` fed from ``source``."""
-    tag = f"{name}-{source_tag(source)}"
-    return f"{table_root(spark)}/streams/{tag}", f"{checkpoint_root(spark)}/streams/{tag}"
+    """(output table path, checkpoint path) for stream ``name`` fed from ``source``.
+
+    Both lie in one folder of the shared storage, so that neither is lost or moved
+    without the other."""
+    folder = f"{table_root(spark)}/streams/{name}-{source_tag(source)}"
+    return f"{folder}/table", f"{folder}/progress"
+
+
+def _holds(spark: SparkSession, path: str) -> bool:
+    """Whether anything but hidden files lies under ``path``."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(at) and any(f.getPath().getName()[0] not in "._" for f in files.listStatus(at))
+
+
+def require_progress(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """Refuse to start a stream whose output exists without its progress: rows
+    would be written twice or left out."""
+    if _holds(spark, table) and not _holds(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{table} has rows, but {checkpoint} has no progress of the stream that wrote them. Use a new table, or restore the checkpoint.")
 
 
 def source_of(tables_dir: str, table: str) -> str:

@@ -22,9 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyho.plans.ratings import split_ratings
+from tallyho.plans.ratings import first_violation
 from tallyho.sources.tables import read_table
-from tallyho.streaming.io import merge_by_key, read_keyed, read_stream, run_to_end, source_of, stream_locations
+from tallyho.streaming.io import (
+    merge_by_key,
+    read_keyed,
+    read_stream,
+    require_progress,
+    run_to_end,
+    source_of,
+    stream_locations,
+)
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -47,7 +55,9 @@ LATEST_RATING_SCHEMA = T.StructType([
 
 def _merge_each_batch(changes: DataFrame, key: list[str], table: str, checkpoint: str, trigger: dict,
                       shape: Callable[[DataFrame], DataFrame], output_mode: str, buckets: int) -> StreamingQuery:
-    staging, incoming = f"{table}.staging", f"{table}.incoming"
+    require_progress(changes.sparkSession, table, checkpoint)
+    # The merge's own files belong to the progress, so a new checkpoint never meets an old batch number.
+    staging, incoming = f"{checkpoint}/merge/staging", f"{checkpoint}/merge/incoming"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Evaluate the micro-batch once (it carries the state update) by storing
@@ -99,15 +109,15 @@ def start_latest_rating(spark: SparkSession, source: str, table: str, checkpoint
     """One current rating per order: a valid rating replaces any earlier one.
 
     Arrival order decides: a later batch replaces the stored rating, and
-    within a batch the later row (file order) wins. Ratings that break the
-    table rules never replace a stored rating.
+    within a batch the row of the newer file, then the later row, wins. Ratings
+    that break the table rules never replace a stored rating.
     """
     s = read_stream(spark, source, "rating_system", max_files_per_trigger)
+    file = "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"
+    s = s.select("*", F.struct(*file).alias("arrival"))
 
     def shape(batch: DataFrame) -> DataFrame:
-        valid, _ = split_ratings(batch)
-        arrived = valid.withColumn("arrival", F.monotonically_increasing_id())
-        return arrived.groupBy("order_id").agg(
+        return batch.where(first_violation().isNull()).groupBy("order_id").agg(
             F.max_by(F.struct("rating", "review"), "arrival").alias("r")
         ).select("order_id", "r.rating", "r.review")
 

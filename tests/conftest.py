@@ -6,6 +6,7 @@ import pytest
 from tallyho.session import get_session
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     root = os.environ.get("TEST_DATA_DIR")
@@ -30,13 +31,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(data_root(), "sf0.01")
+def sf001(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sf0001():
-    return os.path.join(data_root(), "sf0.001")
+def sf0001(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture()

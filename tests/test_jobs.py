@@ -223,6 +223,38 @@ def test_latest_rating_replaces_earlier_rating(spark, scratch_dir):
     assert got == sorted([(10, 5, "hot now"), (11, 4, "fine"), (12, None, None)], key=str)
 
 
+def test_newer_rating_in_a_larger_file_wins_within_a_batch(spark, scratch_dir):
+    # Made-up ratings. Large files are read first, so reading order isn't arrival order.
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    schema = SCHEMAS["rating_system"]
+    _write_rows([(10, 2, "old")], schema, f"{src}/b.parquet")
+    _write_rows([(10, 4, "new"), *((i, 3, f"review {i}") for i in range(100, 3000))], schema, f"{src}/a.parquet")
+    os.utime(f"{src}/b.parquet", (1_600_000_000, 1_600_000_000))
+    state.start_latest_rating(spark, src, f"{scratch_dir}/out", f"{scratch_dir}/ckpt").awaitTermination()
+    got = read_keyed(spark, f"{scratch_dir}/out", state.LATEST_RATING_SCHEMA).where("order_id = 10").collect()
+    assert [tuple(r) for r in got] == [(10, 4, "new")]
+
+
+def test_streams_refuse_output_without_its_progress(spark, sf0001, scratch_dir):
+    plans = read_table(spark, sf0001, "plans")
+    lines, trips, ratings, subs = (f"{sf0001}/{t}.parquet" for t in ("customer_orders", "runner_orders", "rating_system", "subscriptions"))
+    starts = [
+        lambda out, c: cleaning.start_order_lines_clean(spark, lines, out, c),
+        lambda out, c: cleaning.start_deliveries_clean(spark, trips, out, c),
+        lambda out, c: cleaning.start_ratings_load(spark, ratings, out, f"{out}-rejected", c),
+        lambda out, c: state.start_items_by_hour(spark, lines, out, c),
+        lambda out, c: state.start_current_plan(spark, subs, plans, out, c),
+        lambda out, c: state.start_latest_rating(spark, ratings, out, c),
+    ]
+    for i, start in enumerate(starts):
+        out = f"{scratch_dir}/out{i}"
+        start(out, f"{out}-progress").awaitTermination()
+        start(out, f"{out}-progress").awaitTermination()
+        with pytest.raises(ValueError, match="no progress"):
+            start(out, f"{out}-new")
+
+
 def test_latest_rating_upsert_matches_a_plain_loop(spark, sf0001):
     got = state.run_latest_rating_upsert(spark, sf0001)
     latest = {}
