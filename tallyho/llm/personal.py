@@ -90,7 +90,7 @@ _DOT = r"(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\ dot\ )"
 # "at" alone is an ordinary word: it only counts before a spelled-out host with one of these endings.
 _ENDING = r"(?:com|org|net|edu|gov|info|biz|io|eu|uk|de|fr|es)"
 DISGUISE = re.compile(
-    rf"""(?P<gap>[­​-‍⁠﻿]+)
+    rf"""(?P<gap>[\u00ad\u200b-\u200d\u2060\ufeff]+)
     | (?P<plus>\bplus\ (?={_DIGIT}\b|[0-9]))
     | (?P<digits>\b{_DIGIT}(?:[\ -]{{1,2}}{_DIGIT}){{2,}}\b)
     | (?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|\ at\ (?=[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*?{_DOT}{_ENDING}\b))
@@ -99,7 +99,7 @@ DISGUISE = re.compile(
 )
 #: Any of these comes with a disguise that DISGUISE rewrites.
 HINT = re.compile(
-    rf"[­​-‍⁠﻿]|[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\ dot\ |\bplus\ |\b{_DIGIT}[\ -]{{1,2}}{_DIGIT}\b", re.IGNORECASE | re.ASCII
+    rf"[\u00ad\u200b-\u200d\u2060\ufeff]|[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\ dot\ |\bplus\ |\b{_DIGIT}[\ -]{{1,2}}{_DIGIT}\b", re.IGNORECASE | re.ASCII
 )
 WORD = re.compile(_DIGIT, re.IGNORECASE)
 OUTPUT = {"gap": "", "plus": "+", "at": "@", "dot": "."}
