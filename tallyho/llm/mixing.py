@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.sources.sinks import checkpoint_root
+from tallyho.sources.tables import MAX_BROADCAST_ROWS
 
 #: Bits of a hash digit, and digits used: 4,096 buckets a level, 48 bits in all.
 DIGIT_BITS = 12
@@ -66,10 +67,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     return levelled.select("source", "source_size", target.alias("target"))
 
 
-def hash_thresholds(hashed: DataFrame, targets: DataFrame) -> DataFrame:
+def hash_thresholds(hashed: DataFrame, targets: DataFrame, *, few: bool = False) -> DataFrame:
     """Add to ``targets`` the whole passes over each source and the hash below
     which one pass more is taken.
 
+    With ``few`` sources their bounds are broadcast, so that the documents of a
+    large source stay spread over all tasks.
+
     ``hashed`` has ``source``, ``hash`` and ``size`` per document. The last
     digit's bucket holds documents of one hash; it is taken when that comes
     nearer to the budget than leaving it.
@@ -84,7 +88,7 @@ def hash_thresholds(hashed: DataFrame, targets: DataFrame) -> DataFrame:
     fixed = [*targets.columns, "passes"]
     for level in range(1, DIGITS + 1):
         left = DIGIT_BITS * (DIGITS - level)
-        b, h = bounds.alias("b"), hashed.alias("h")
+        b, h = (F.broadcast(bounds) if few else bounds).alias("b"), hashed.alias("h")
         inside = F.shiftright("h.hash", left + DIGIT_BITS) == F.col("b.bucket")
         histogram = (
             h.join(b, F.col("h.source").eqNullSafe(F.col("b.source")) & inside)
@@ -137,8 +141,10 @@ def mix_sources(
         document_hash(docs, key, text).alias("hash"),
     ).checkpoint()
     sizes = hashed.groupBy("source").agg(F.sum("size").alias("source_size"))
-    bounds = hash_thresholds(hashed, source_targets(sizes, weights, share, max_passes))
-    d, b = hashed.alias("d"), bounds.alias("b")
+    targets = source_targets(sizes, weights, share, max_passes).checkpoint()
+    few = targets.count() <= MAX_BROADCAST_ROWS
+    bounds = hash_thresholds(hashed, targets, few=few)
+    d, b = hashed.alias("d"), (F.broadcast(bounds) if few else bounds).alias("b")
     copies = F.col("b.passes") + F.when(F.col("d.hash") < F.col("b.threshold"), 1).otherwise(0)
     return d.join(b, F.col("d.source").eqNullSafe(F.col("b.source"))).select(
         "d.doc_id", "d.source", "d.size", "d.hash", "b.source_size", "b.target",
