@@ -1,19 +1,8 @@
 """Dense global row numbers (1..n) in a sort order, computed in parallel.
 
 ``row_number() OVER (ORDER BY ...)`` with no partition moves every row into a
-single task. Instead:
-
-1. identical rows collapse into one row with a copy count (a partial
-   aggregate, so a large group of copies shrinks before any shuffle);
-2. rows are cut into ranges of the leading numeric sort column; the width is
-   chosen from the column's min, max and count so each range holds about
-   ``rows_per_range`` rows and there are at most ``max_ranges`` ranges;
-3. inside each range a running sum of copy counts gives every row its end
-   position; a running sum over the (small, bounded) per-range totals gives
-   each range its offset, broadcast back to the rows;
-4. each collapsed row expands back into its copies, numbered consecutively.
-   Copies are generated in chunks of at most ``chunk`` rows, so even a group
-   of millions of identical rows never becomes one large array.
+single task. Here the table is sorted in parts of about equal size, and a row's
+number is its place within its part plus the rows of all earlier parts.
 """
 
 from __future__ import annotations
@@ -23,68 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_COPIES = "_num_copies"
-_RANGE = "_num_range"
-_END = "_num_end"
-_OFFSET = "_num_offset"
-_CHUNK = "_num_chunk"
-_STEP = "_num_step"
+from tallyho.operators.ordering import PART, PLACE, sorted_parts
 
+_ARRIVAL = "_arrival"
+_BEFORE = "_before"
 
-def number_rows(
-    df: DataFrame,
-    order: Sequence[Column],
-    leading: str,
-    name: str = "row_number",
-    *,
-    rows_per_range: int = 2_000_000,
-    max_ranges: int = 200_000,
-    chunk: int = 100_000,
-) -> DataFrame:
-    """Return ``df`` with a BIGINT column ``name`` numbering rows 1..n by ``order``.
 
-    ``leading`` names an integral column that ``order`` sorts by first
-    (ascending, NULLs last). Rows equal in every column are interchangeable
-    and take consecutive numbers.
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
+    """Return ``df`` with a BIGINT column ``name`` numbering rows 1..n by ``order``.
 
-    The numbers are right for any range width: ranges follow the leading
-    column's order, and each range is offset by the rows of all earlier
-    ranges. The width only balances the work, so the statistics pass that
-    picks it may be stale without harm.
+    Rows equal in ``order`` are numbered as they were read. That place takes part
+    in the sort, so even a very large group of equal rows spreads over many parts.
     """
-    cols = df.columns
-    lead = F.col(leading)
-
-    # Range width from one cheap pass over the leading column.
-    stats = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if n == 0:
-        return df.select(F.lit(None).cast("bigint").alias(name), *cols)
-    lo = lo if lo is not None else 0
-    span = (hi - lo + 1) if hi is not None else 1
-    ranges = max(1, min(max_ranges, -(-n // rows_per_range)))
-    width = max(1, -(-span // ranges))
-    # NULL leading values sort last: they get a range after every real one.
-    null_range = -(-span // width)
-    range_of = F.coalesce(F.floor((lead - F.lit(lo)) / F.lit(width)), F.lit(null_range)).cast("bigint")
-
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES)).withColumn(_RANGE, range_of)
-
-    in_range = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ended = collapsed.withColumn(_END, F.sum(_COPIES).over(in_range))
-
-    # Rows per range straight from the input (only the leading column is read);
-    # equal to the summed copy counts, without re-running the collapse.
-    totals = df.groupBy(range_of.alias(_RANGE)).agg(F.count(F.lit(1)).alias("_t"))
-    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # At most max_ranges + 1 rows: a bounded table, safe to broadcast.
-    offsets = totals.select(_RANGE, (F.sum("_t").over(before) - F.col("_t")).alias(_OFFSET))
-    placed = ended.join(F.broadcast(offsets), _RANGE)
-
-    first = F.col(_OFFSET) + F.col(_END) - F.col(_COPIES) + F.lit(1)
-    n_chunks = F.floor((F.col(_COPIES) - 1) / F.lit(chunk)).cast("bigint")
-    chunked = placed.withColumn(_CHUNK, F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks)))
-    in_chunk = F.least(F.lit(chunk).cast("bigint"), F.col(_COPIES) - F.col(_CHUNK) * F.lit(chunk)) - 1
-    stepped = chunked.withColumn(_STEP, F.explode(F.sequence(F.lit(0).cast("bigint"), in_chunk)))
-    number = (first + F.col(_CHUNK) * F.lit(chunk) + F.col(_STEP)).cast("bigint")
-    return stepped.select(number.alias(name), *[F.col(c) for c in cols])
+    arrived = df.withColumn(_ARRIVAL, F.monotonically_increasing_id())
+    parts = sorted_parts(arrived, [*order, F.col(_ARRIVAL)])
+    earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    # one row per part, so it can be broadcast
+    sizes = parts.groupBy(PART).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select(PART, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias(_BEFORE))
+    number = F.col(_BEFORE) + F.col(PLACE) + F.lit(1)
+    return parts.join(F.broadcast(offsets), PART).select(number.cast("bigint").alias(name), *df.columns)

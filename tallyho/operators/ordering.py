@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from tallyho.sources.sinks import checkpoint_root
 
-PART = "_part"
+PART, PLACE = "_part", "_place"
 
 
 def sorted_parts(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """``df`` sorted by ``order`` over all parts, with each row's part in ``_part``."""
+    """``df`` sorted by ``order`` over all parts, with each row's part in ``_part``
+    and its place there, from 0, in ``_place``."""
     checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.withColumn(PART, F.spark_partition_id()).checkpoint()
+    # the lower 33 bits of these ids count the rows of a partition
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return ranged.withColumn(PART, F.spark_partition_id()).withColumn(PLACE, place).checkpoint()
 
 
 def following_values(df: DataFrame, column: str, name: str = "following") -> DataFrame:

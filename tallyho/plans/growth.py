@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyho.functions.numeric import seconds_between
+from tallyho.functions.numeric import percent, seconds_between
+from tallyho.operators.schedule import anchored_dates, months_between
 from tallyho.operators.sequence import with_history
+from tallyho.plans.allocation import OPEN_END
 from tallyho.plans.orders import clean_delivery_rows
 from tallyho.plans.subscriptions import HISTORY_KEY, HISTORY_ORDER, history
 from tallyho.sources.tables import Tables
@@ -83,8 +85,111 @@ def monthly_balances(transactions: DataFrame) -> DataFrame:
     )
 
 
+def subscription_revenue_by_month(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Payments and revenue per calendar month and plan, upgrade credits deducted.
+
+    Plans pay on their start date and every month or year after it, strictly before
+    the customer's next change, or through the month of the latest change in the
+    table. The first pro payment after a basic monthly one is reduced by the latter.
+    """
+    through = subscriptions.agg(F.date_add(F.last_day(F.max("start_date")), 1)).scalar()
+    h = history(subscriptions, plans).where("plan_name != 'trial'").withColumn("price", F.coalesce("price", F.lit(0)))
+    spells = with_history(h, HISTORY_KEY, HISTORY_ORDER, next_cols=["start_date"], short=True).withColumn(
+        "stop", F.coalesce("next_start_date", through)
+    )
+    plan, start, stop = F.col("plan_name"), F.col("start_date"), F.col("stop")
+    dates = F.when(plan.isin("basic monthly", "pro monthly"), anchored_dates(start, stop, 1, inclusive=False)).when(
+        plan == "pro annual", anchored_dates(start, stop, 12, inclusive=False)
+    )
+    paid = spells.select("customer_id", "plan_id", "plan_name", "price", F.explode(dates).alias("paid_on"))
+    paid = with_history(paid, HISTORY_KEY, ["paid_on", "plan_id"], prev_cols=["plan_name", "price"], short=True)
+    credit = plan.isin("pro monthly", "pro annual") & (F.col("prev_plan_name") == "basic monthly")
+    payment = F.col("price") - F.when(credit, F.col("prev_price")).otherwise(0)
+    return paid.groupBy(F.trunc("paid_on", "month").alias("month"), "plan_name").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(payment).cast("double").alias("revenue")
+    )
+
+
+def cohort_retention(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Customers by joining month who are subscribed at the end of each month since.
+
+    Only changes of a customer's state are counted, by cohort and month; running
+    sums over that small table give the customers subscribed.
+    """
+    month = F.trunc("start_date", "month")
+    last = subscriptions.agg(F.max(month)).scalar()
+    # a row per customer and month with a change: the plan held at its end
+    held = history(subscriptions, plans).groupBy("customer_id", month.alias("month")).agg(
+        (F.max_by("plan_name", F.struct(*HISTORY_ORDER)) != "churn").cast("int").alias("subscribed")
+    )
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    before = F.lag("subscribed").over(by_month)
+    moved = held.select(
+        F.first("month").over(by_month).alias("cohort_month"), "month",
+        (F.col("subscribed") - F.coalesce(before, F.lit(0))).alias("change"), before.isNull().cast("int").alias("joined"),
+    )
+    changes = moved.groupBy("cohort_month", "month").agg(F.sum("change").alias("change"), F.sum("joined").alias("joined"))
+    sizes = changes.groupBy("cohort_month").agg(F.sum("joined").alias("customers"))
+    months = sizes.withColumn("month", F.explode(F.sequence("cohort_month", last, F.expr("interval 1 month"))))
+    so_far = Window.partitionBy("cohort_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.join(changes.drop("joined"), ["cohort_month", "month"], "left").withColumn(
+        "subscribed", F.sum(F.coalesce("change", F.lit(0))).over(so_far)
+    ).select(
+        "cohort_month", months_between(F.col("cohort_month"), F.col("month")).cast("int").alias("months_since"),
+        "customers", "subscribed", percent("subscribed", "customers", 1, precision=10).alias("retention_pct"),
+    )
+
+
+def activity_around_moves(customer_nodes: DataFrame, transactions: DataFrame, window: int = 7) -> DataFrame:
+    """Transactions in the days around customers' moves to another node, by day.
+
+    Moves and transactions are first counted per customer and day, so that they
+    meet on both and no customer's rows are multiplied with each other.
+    """
+    spells = customer_nodes.distinct().withColumn("_end", F.coalesce("end_date", F.lit(OPEN_END))).withColumn(
+        "_open", F.col("end_date").isNull()
+    )
+    order = ["start_date", "_end", "_open", "node_id", "region_id"]
+    moved = with_history(spells, ["customer_id"], order, prev_cols=["node_id"]).where("prev_node_id != node_id")
+    moves = moved.groupBy("customer_id", "start_date").agg(F.count(F.lit(1)).alias("n"))
+    daily = transactions.distinct().groupBy("customer_id", F.col("txn_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("txns"), F.sum("txn_amount").alias("amount")
+    )
+    around = moves.withColumn("day_offset", F.explode(F.sequence(F.lit(-window), F.lit(window)))).withColumn(
+        "day", F.date_add("start_date", F.col("day_offset"))
+    )
+    totals = around.join(daily, ["customer_id", "day"], "left").groupBy("day_offset").agg(
+        F.sum("n").alias("moves"), F.sum(F.col("n") * F.col("txns")).alias("transactions"),
+        F.sum(F.col("n") * F.col("amount")).alias("amount"),
+    )
+    offsets = customer_nodes.sparkSession.range(-window, window + 1).select(F.col("id").cast("int").alias("day_offset"))
+
+    def filled(c: str, kind: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+
+    return offsets.join(totals, "day_offset", "left").select(
+        "day_offset", filled("moves", "bigint"), filled("transactions", "bigint"), filled("amount", "decimal(22,2)"),
+        (F.coalesce("transactions", F.lit(0)) / F.col("moves")).alias("per_move"),
+    )
+
+
 # ---- jobs ----
 
+def run_subscription_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return subscription_revenue_by_month(t.subscriptions, t.plans)
+
+
+def run_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohort_retention(t.subscriptions, t.plans)
+
+
+def run_activity_around_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return activity_around_moves(t.customer_nodes, t.customer_transactions)
+
+
 def run_joining_to_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return joining_to_annual(t.subscriptions, t.plans)
@@ -102,3 +207,53 @@ def run_prep_time_by_order_size(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_monthly_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_balances(Tables(spark, tables_dir).customer_transactions)
+
+
+# ---- reference SQL (DuckDB dialect) ----
+
+SUBSCRIPTION_REVENUE_BY_MONTH_SQL = """
+WITH h AS (SELECT s.customer_id, s.plan_id, s.start_date, p.plan_name, COALESCE(p.price, 0) AS price
+           FROM (SELECT DISTINCT * FROM subscriptions) s JOIN plans p ON p.plan_id = s.plan_id
+           WHERE p.plan_name <> 'trial'),
+n AS (SELECT *, lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS next_date,
+             CASE WHEN plan_name IN ('basic monthly', 'pro monthly') THEN 1 WHEN plan_name = 'pro annual' THEN 12 END AS step
+      FROM h),
+e AS (SELECT *, COALESCE(next_date, (SELECT CAST(date_trunc('month', MAX(start_date)) + INTERVAL 1 MONTH AS DATE)
+                                     FROM subscriptions)) AS stop
+      FROM n WHERE step IS NOT NULL),
+k AS (SELECT *, unnest(range(0, CAST(datediff('month', start_date, stop) // step + 2 AS BIGINT))) AS k FROM e),
+a AS (SELECT *, CAST(start_date + to_months(CAST(k * step AS INTEGER)) AS DATE) AS paid_on FROM k),
+p AS (SELECT *, lag(plan_name) OVER w AS prev_plan, lag(price) OVER w AS prev_price
+      FROM (SELECT * FROM a WHERE paid_on < stop) b WINDOW w AS (PARTITION BY customer_id ORDER BY paid_on, plan_id))
+SELECT CAST(date_trunc('month', paid_on) AS DATE) AS month, plan_name, COUNT(*) AS payments,
+       CAST(SUM(CASE WHEN plan_name IN ('pro monthly', 'pro annual') AND prev_plan = 'basic monthly'
+                     THEN price - prev_price ELSE price END) AS DOUBLE) AS revenue
+FROM p GROUP BY 1, 2
+"""
+
+COHORT_RETENTION_SQL = """
+WITH h AS (SELECT s.customer_id, s.start_date, arg_max(p.plan_name, s.plan_id) AS plan_name
+           FROM subscriptions s JOIN plans p ON p.plan_id = s.plan_id GROUP BY 1, 2),
+c AS (SELECT customer_id, CAST(date_trunc('month', MIN(start_date)) AS DATE) AS cohort_month FROM h GROUP BY 1),
+g AS (SELECT *, unnest(range(0, datediff('month', cohort_month, (SELECT MAX(start_date) FROM subscriptions)) + 1)) AS k FROM c),
+e AS (SELECT *, CAST(cohort_month + to_months(CAST(k + 1 AS INTEGER)) AS DATE) AS next_month FROM g),
+r AS (SELECT e.cohort_month, CAST(e.k AS INTEGER) AS months_since, COUNT(*) AS customers,
+             COUNT(*) FILTER (WHERE h.plan_name <> 'churn') AS subscribed
+      FROM e ASOF JOIN h ON h.customer_id = e.customer_id AND e.next_month > h.start_date GROUP BY 1, 2)
+SELECT *, CAST((2000 * subscribed + customers) // (2 * customers) * 0.1 AS DECIMAL(10,1)) AS retention_pct FROM r
+"""
+
+ACTIVITY_AROUND_MOVES_SQL = """
+WITH s AS (SELECT customer_id, node_id, start_date,
+                  lag(node_id) OVER (PARTITION BY customer_id ORDER BY start_date, end_date NULLS LAST, node_id) AS prev_node
+           FROM (SELECT DISTINCT * FROM customer_nodes) n),
+m AS (SELECT customer_id, start_date AS moved_on FROM s WHERE prev_node <> node_id),
+p AS (SELECT datediff('day', m.moved_on, t.txn_date) AS day_offset, t.txn_amount
+      FROM m JOIN (SELECT DISTINCT * FROM customer_transactions) t ON t.customer_id = m.customer_id
+      WHERE abs(datediff('day', m.moved_on, t.txn_date)) <= 7),
+o AS (SELECT CAST(unnest(range(-7, 8)) AS INTEGER) AS day_offset),
+c AS (SELECT COUNT(*) AS moves FROM m)
+SELECT o.day_offset, c.moves, COUNT(p.day_offset) AS transactions,
+       CAST(COALESCE(SUM(p.txn_amount), 0) AS DECIMAL(22,2)) AS amount, COUNT(p.day_offset) / NULLIF(c.moves, 0) AS per_move
+FROM o CROSS JOIN c LEFT JOIN p ON p.day_offset = o.day_offset GROUP BY o.day_offset, c.moves
+"""

@@ -5,22 +5,18 @@ A list field (``exclusions``, ``extras``, ``toppings``) is missing when NULL,
 empty tokens ignored, in list order. Ids absent from ``pizza_toppings`` are
 ignored wherever a name is needed.
 
-Scale notes. Every label and ingredient multiset depends only on the line's
-``(pizza_id, exclusions, extras)``. Those combinations are far fewer than
-lines, so the list parsing, exploding, topping-name joins and regrouping run
-once per distinct combination (a small table), and the result is joined back
-to the lines with null-safe keys; Adaptive Query Execution broadcasts that
-small side at runtime when its measured size allows. The topping lookup is
-broadcast after a row-count check.
+Scale notes. Labels are built in each line's own projection: pizzas are
+broadcast, and topping names are looked up in one map. Lines therefore never
+shuffle for their labels, however often one combination is ordered. Counts of
+toppings run once per distinct combination, weighed by its lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions.text import id_list, is_present
-from tallyho.operators.copies import expand_copies
 from tallyho.operators.ranking import top_k
 from tallyho.plans.orders import clean_lines, number_lines, successes_per_order
 from tallyho.sources.tables import Tables
@@ -28,25 +24,18 @@ from tallyho.sources.tables import Tables
 COMBO = ("pizza_id", "exclusions", "extras")
 
 
-def _join_combo(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on (pizza_id, exclusions, extras), treating NULL lists as equal."""
-    others = [c for c in right.columns if c not in COMBO]
-    r = right.select(*[F.col(c).alias("_r_" + c) for c in COMBO], *others)
-    cond = [F.col(c).eqNullSafe(F.col("_r_" + c)) for c in COMBO]
-    return left.join(r, cond, how).drop(*["_r_" + c for c in COMBO])
+def _names_by_id(toppings: DataFrame) -> Column:
+    """The topping list as one map value, to be used in any projection."""
+    entries = F.collect_list(F.struct("topping_id", "topping_name"))
+    return toppings.agg(F.map_from_entries(entries)).scalar()
 
 
-def _names_in_order(combos: DataFrame, list_col: str, toppings: DataFrame, alias: str) -> DataFrame:
-    """combo -> array of known topping names of ``list_col`` in list order (absent when none)."""
-    ex = combos.select(*COMBO, F.posexplode(id_list(list_col)).alias("pos", "topping_id"))
-    named = ex.join(toppings.select("topping_id", "topping_name"), "topping_id")
-    grouped = named.groupBy(*COMBO).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "topping_name"))).alias("_pairs")
-    )
-    return grouped.select(*COMBO, F.transform("_pairs", lambda s: s["topping_name"]).alias(alias))
+def _known_names(ids: Column, names: Column) -> Column:
+    """Names of the known ids of a list, in list order."""
+    return F.filter(F.transform(ids, lambda i: F.try_element_at(names, i)), lambda name: name.isNotNull())
 
 
-def _multiset_ids(recipe: str, exclusions: str, extras: str):
+def _multiset_ids(recipe: str, exclusions: str, extras: str) -> Column:
     """Recipe ids with every excluded id removed, then every extra id appended."""
     excl = id_list(exclusions)
     kept = F.filter(id_list(recipe), lambda x: ~F.coalesce(F.array_contains(excl, x), F.lit(False)))
@@ -89,82 +78,53 @@ def modifier_labels(customer_orders: DataFrame, pizzas: DataFrame, toppings: Dat
     """One label per (extra, exclusion) pair of each line:
     '<pizza>[ include <extra>][ exclude <exclusion>]'. A missing list acts as
     the single unknown id 0; unknown ids omit their clause."""
-    groups = clean_lines(customer_orders).groupBy("order_id", *COMBO).agg(F.count(F.lit(1)).alias("n"))
-    combos = groups.select(*COMBO).distinct().join(pizzas.select("pizza_id", "pizza_name"), "pizza_id")
+    names = _names_by_id(toppings)
 
-    def ids_or_zero(c):
+    def ids_or_zero(c: str) -> Column:
         return F.when(F.col(c).isNull(), F.array(F.lit(0))).otherwise(id_list(c))
 
-    t = toppings.select("topping_id", "topping_name")
     pairs = (
-        combos.withColumn("extra_id", F.explode(ids_or_zero("extras")))
+        clean_lines(customer_orders).join(pizzas.select("pizza_id", "pizza_name"), "pizza_id")
+        .withColumn("extra_id", F.explode(ids_or_zero("extras")))
         .withColumn("excl_id", F.explode(ids_or_zero("exclusions")))
-        .join(t.withColumnRenamed("topping_id", "extra_id").withColumnRenamed("topping_name", "extra_name"),
-              "extra_id", "left")
-        .join(t.withColumnRenamed("topping_id", "excl_id").withColumnRenamed("topping_name", "excl_name"),
-              "excl_id", "left")
     )
+    # a clause with an unknown name is NULL, which concat_ws leaves out
     label = F.concat_ws(
         "",
         F.col("pizza_name"),
-        F.when(F.col("extra_name").isNotNull(), F.concat(F.lit(" include "), F.col("extra_name"))),
-        F.when(F.col("excl_name").isNotNull(), F.concat(F.lit(" exclude "), F.col("excl_name"))),
+        F.concat(F.lit(" include "), F.try_element_at(names, F.col("extra_id"))),
+        F.concat(F.lit(" exclude "), F.try_element_at(names, F.col("excl_id"))),
     )
-    labelled = pairs.select(*COMBO, label.alias("label"))
-    out = _join_combo(groups, labelled)
-    return expand_copies(out.select("order_id", "label", "n"), "n")
-
-
-def _combo_table(lines: DataFrame, pizzas: DataFrame) -> DataFrame:
-    """Distinct (pizza, exclusions, extras) of known pizzas, read straight from the
-    cleaned lines so it does not wait for, or repeat, the numbering."""
-    return lines.select(*COMBO).distinct().join(pizzas, "pizza_id")
+    return pairs.select("order_id", label.alias("label"))
 
 
 def order_item_labels(customer_orders: DataFrame, pizzas: DataFrame, toppings: DataFrame) -> DataFrame:
     """One label per line: '<pizza>[ - Exclude a, b][ - Extra c, d]', names in list order."""
-    lines = clean_lines(customer_orders)
-    numbered = number_lines(lines)
-    combos = _combo_table(lines, pizzas).select(*COMBO, "pizza_name")
-    excl = _names_in_order(combos, "exclusions", toppings, "excl_names")
-    extra = _names_in_order(combos, "extras", toppings, "extra_names")
-    labelled = _join_combo(_join_combo(combos, excl, "left"), extra, "left")
-
-    def clause(names, title):
-        return F.when(F.size(F.col(names)) > 0, F.concat(F.lit(title), F.array_join(F.col(names), ", ")))
-
-    label = F.concat_ws("", F.col("pizza_name"), clause("excl_names", " - Exclude "), clause("extra_names", " - Extra "))
-    labels = labelled.select(*COMBO, label.alias("label"))
-    return _join_combo(numbered, labels).select("row_number_order", "order_id", "label")
+    lines = number_lines(clean_lines(customer_orders)).join(pizzas.select("pizza_id", "pizza_name"), "pizza_id")
+    lines = lines.withColumn("names", _names_by_id(toppings))
 
+    def clause(c: str, title: str) -> Column:
+        known = _known_names(id_list(c), F.col("names"))
+        return F.when(F.size(known) > 0, F.concat(F.lit(title), F.array_join(known, ", ")))
 
-def _ingredients(combos: DataFrame, toppings: DataFrame, weight: str | None = None) -> DataFrame:
-    """One row per ingredient occurrence of each combination's multiset, named
-    (unknown toppings dropped), carrying the combination's ``weight`` column if given."""
-    carried = [weight] if weight else []
-    ids = combos.select(*COMBO, *carried,
-                        F.explode(_multiset_ids("toppings", "exclusions", "extras")).alias("topping_id"))
-    return ids.join(toppings.select("topping_id", "topping_name"), "topping_id")
+    label = F.concat_ws("", F.col("pizza_name"), clause("exclusions", " - Exclude "), clause("extras", " - Extra "))
+    return lines.select("row_number_order", "order_id", label.alias("label"))
 
 
 def ingredient_list(customer_orders: DataFrame, pizzas: DataFrame, toppings: DataFrame) -> DataFrame:
     """Per line: '<pizza>: ' then its ingredient names sorted by code point, each
     prefixed 'Nx' when it occurs N >= 2 times."""
-    lines = clean_lines(customer_orders)
-    numbered = number_lines(lines)
-    combos = _combo_table(lines, pizzas)
-    counted = _ingredients(combos, toppings).groupBy(*COMBO, "topping_name").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    item = F.when(F.col("n") >= 2, F.concat(F.col("n").cast("string"), F.lit("x"), F.col("topping_name"))) \
-        .otherwise(F.col("topping_name"))
-    per_combo = counted.groupBy(*COMBO).agg(
-        F.array_sort(F.collect_list(F.struct("topping_name", item.alias("item")))).alias("_items")
-    ).select(*COMBO, F.array_join(F.transform("_items", lambda s: s["item"]), ", ").alias("items"))
-    labels = _join_combo(combos.select(*COMBO, "pizza_name"), per_combo, "left").select(
-        *COMBO, F.concat(F.col("pizza_name"), F.lit(": "), F.coalesce("items", F.lit(""))).alias("label")
-    )
-    return _join_combo(numbered, labels).select("row_number_order", "order_id", "label")
+    lines = number_lines(clean_lines(customer_orders)).join(pizzas, "pizza_id")
+    lines = lines.withColumn("names", _names_by_id(toppings))
+    used = _known_names(_multiset_ids("toppings", "exclusions", "extras"), F.col("names"))
+    named = lines.select("row_number_order", "order_id", "pizza_name", used.alias("used"))
+
+    def item(name: Column) -> Column:
+        n = F.size(F.filter("used", lambda other: other == name))
+        return F.when(n >= 2, F.concat(n.cast("string"), F.lit("x"), name)).otherwise(name)
+
+    items = F.array_join(F.transform(F.array_sort(F.array_distinct("used")), item), ", ")
+    return named.select("row_number_order", "order_id", F.concat("pizza_name", F.lit(": "), items).alias("label"))
 
 
 def ingredient_usage(customer_orders: DataFrame, runner_orders: DataFrame,
@@ -174,7 +134,8 @@ def ingredient_usage(customer_orders: DataFrame, runner_orders: DataFrame,
     delivered = lines.join(successes_per_order(runner_orders), "order_id")
     weights = delivered.groupBy(*COMBO).agg(F.sum("deliveries").alias("w"))
     combos = weights.join(pizzas.select("pizza_id", "toppings"), "pizza_id")
-    used = _ingredients(combos, toppings, weight="w")
+    ids = combos.select("w", F.explode(_multiset_ids("toppings", "exclusions", "extras")).alias("topping_id"))
+    used = ids.join(toppings.select("topping_id", "topping_name"), "topping_id")
     totals = used.groupBy("topping_name").agg(F.sum("w").cast("bigint").alias("quantity"))
     return totals.orderBy(F.desc("quantity"), F.asc("topping_name"))
 

@@ -188,16 +188,20 @@ def loyalty_member_summary(
     )
 
 
-def sales_with_membership(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Every priced sale with product name, price and ``member``: 'Y' when the
-    customer had joined the loyalty scheme by the sale date, else 'N'."""
+def _daily_membership(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """``sales_with_membership`` with repeated sales of a day as one row and their number in ``copies``."""
     daily = _priced(_daily(sales), menu).join(members.select("customer_id", "join_date"), "customer_id", "left")
     member = F.when(F.col("order_date") >= F.col("join_date"), F.lit("Y")).otherwise(F.lit("N"))
-    rows = daily.select(
+    return daily.select(
         "customer_id", "order_date", "product_name", F.col("price").cast("double").alias("price"),
         member.alias("member"), "copies",
     )
-    return expand_copies(rows, "copies")
+
+
+def sales_with_membership(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Every priced sale with product name, price and ``member``: 'Y' when the
+    customer had joined the loyalty scheme by the sale date, else 'N'."""
+    return expand_copies(_daily_membership(sales, menu, members), "copies")
 
 
 def member_purchase_ranking(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -207,16 +211,18 @@ def member_purchase_ranking(sales: DataFrame, menu: DataFrame, members: DataFram
 
     The rank is computed on distinct (customer, day) pairs, so a window holds
     at most one row per calendar day of one customer, however many sales.
+    Repeated sales are joined as one row and expanded last.
     """
-    flagged = sales_with_membership(sales, menu, members)
+    flagged = _daily_membership(sales, menu, members)
     days = flagged.where(F.col("member") == "Y").select("customer_id", "order_date").distinct()
     ranked = days.withColumn(
         "ranking", F.dense_rank().over(Window.partitionBy("customer_id").orderBy("order_date")).cast("bigint")
     )
-    return flagged.join(ranked, ["customer_id", "order_date"], "left").select(
+    rows = flagged.join(ranked, ["customer_id", "order_date"], "left").select(
         "customer_id", "order_date", "product_name", "price", "member",
-        F.when(F.col("member") == "Y", F.col("ranking")).alias("ranking"),
+        F.when(F.col("member") == "Y", F.col("ranking")).alias("ranking"), "copies",
     )
+    return expand_copies(rows, "copies")
 
 
 # ---- jobs: read the source tables under ``tables_dir`` and run one analysis ----

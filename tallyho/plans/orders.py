@@ -49,8 +49,7 @@ def clean_lines(customer_orders: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame, name: str = "row_number_order") -> DataFrame:
     """Number lines 1..n by order_id, customer_id, pizza_id, exclusions, extras,
     order_time (ascending, NULLs last, text by code point)."""
-    order = [F.col(c).asc_nulls_last() for c in LINE_ORDER]
-    return number_rows(lines, order, leading="order_id", name=name)
+    return number_rows(lines, [F.col(c).asc_nulls_last() for c in LINE_ORDER], name)
 
 
 def clean_order_lines(customer_orders: DataFrame) -> DataFrame:

@@ -38,6 +38,39 @@ def test_subscriber_changes_by_year(spark):
     assert got == [(2020, 2, 1, 0, 0, 2, 0, D("0.0")), (2021, 1, 1, 1, 1, 3, 1, D("33.3")), (2022, 0, 0, 0, 1, 3, 1, D("33.3"))]
 
 
+def test_subscription_revenue_by_month(spark):
+    # Made-up changes: a basic plan from the 31st, upgraded in March, and a churned customer.
+    rows = [(1, 0, d("2020-01-24")), (1, 1, d("2020-01-31")), (1, 3, d("2020-03-30")), (2, 2, d("2020-02-10")), (2, 2, d("2020-02-10")), (2, 4, d("2020-03-10"))]
+    out = growth.subscription_revenue_by_month(table(spark, "subscriptions", rows), table(spark, "plans", PLANS))
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (d("2020-01-01"), "basic monthly", 1, 7.9), (d("2020-02-01"), "basic monthly", 1, 7.9), (d("2020-02-01"), "pro monthly", 1, 15.9),
+        (d("2020-03-01"), "pro annual", 1, 151.1),
+    ]
+
+
+def test_cohort_retention(spark):
+    # Made-up changes: customer 1 leaves and comes back, customer 2 stays, customer 3 joins later and leaves at once.
+    rows = [(1, 0, d("2020-01-05")), (1, 4, d("2020-02-29")), (1, 1, d("2020-04-01")), (2, 1, d("2020-01-31")), (3, 0, d("2020-03-01")), (3, 4, d("2020-03-08"))]
+    out = growth.cohort_retention(table(spark, "subscriptions", rows), table(spark, "plans", PLANS))
+    jan, mar = d("2020-01-01"), d("2020-03-01")
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (jan, 0, 2, 2, D(100)), (jan, 1, 2, 1, D(50)), (jan, 2, 2, 1, D(50)), (jan, 3, 2, 2, D(100)), (mar, 0, 1, 0, D(0)), (mar, 1, 1, 0, D(0)),
+    ]
+
+
+def test_activity_around_moves(spark):
+    # Made-up spells: two moves three days apart, and a spell that stays on its node.
+    nodes = [(1, 1, 2, d("2020-01-01"), d("2020-01-09")), (1, 1, 3, d("2020-01-10"), d("2020-01-12")), (1, 1, 2, d("2020-01-13"), None),
+             (2, 1, 5, d("2020-01-01"), d("2020-01-09")), (2, 1, 5, d("2020-01-10"), None)]
+    moves = [(1, 1, d("2020-01-12"), "deposit", D(10)), (2, 1, d("2020-01-12"), "purchase", None), (3, 1, d("2020-01-21"), "deposit", D(5)), (4, 2, d("2020-01-10"), "deposit", D(9))]
+    nodes, txns = table(spark, "customer_nodes", nodes), table(spark, "customer_transactions", moves)
+    got = {r.day_offset: tuple(r)[1:] for r in growth.activity_around_moves(nodes, txns).collect()}
+    quiet = (2, 0, D(0), 0.0)
+    assert got == {k: quiet for k in range(-7, 8)} | {2: (2, 2, D(10), 1.0), -1: (2, 2, D(10), 1.0)}
+    none = growth.activity_around_moves(nodes.limit(0), txns).collect()
+    assert [tuple(r)[1:] for r in none] == [(0, 0, D(0), None)] * 15
+
+
 def test_prep_time_by_order_size(spark):
     at = dt.datetime(2021, 1, 1, 18)
     lines = [(o, 1, 1, None, None, at) for o in (1, 1, 2, 3, 4, 5)]
