@@ -31,6 +31,9 @@ from tallyho.sources.tables import SCHEMAS, table_path
 
 BATCH_COL = "batch_id"
 BUCKET_COL = "key_bucket"
+#: Keys that a bucket of a keyed table starts with, at most, and the fewest buckets.
+BUCKET_ROWS = 500_000
+LEAST_BUCKETS = 8
 
 
 def _as_pattern(path: str) -> str:
@@ -100,19 +103,37 @@ def read_keyed(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     return spark.read.schema(_with_bucket(schema)).parquet(table).select(*schema.fieldNames())
 
 
-def _staged_batch(spark: SparkSession, marker: str) -> int | None:
+def _noted(spark: SparkSession, note: str) -> int | None:
+    """The number stored at ``note``, if any."""
     try:
-        row = spark.read.schema("batch_id long").parquet(marker).first()
+        row = spark.read.schema("number long").parquet(note).first()
     except AnalysisException:
         return None
     return row[0] if row else None
 
 
+def _note(spark: SparkSession, note: str, number: int) -> None:
+    spark.createDataFrame([(number,)], "number long").coalesce(1).write.mode("overwrite").parquet(note)
+
+
+def bucket_count(changes: DataFrame, note: str) -> int:
+    """Buckets of a keyed table: one per ``BUCKET_ROWS`` keys of its first batch, and
+    ``LEAST_BUCKETS`` at least. The number is kept at ``note`` for all later batches."""
+    spark = changes.sparkSession
+    if (known := _noted(spark, note)) is None:
+        known = max(LEAST_BUCKETS, -(-changes.count() // BUCKET_ROWS))
+        _note(spark, note, known)
+    return known
+
+
 def merge_by_key(changes: DataFrame, table: str, key: Sequence[str], *, staging: str, buckets: int = 64,
-                 batch_id: int | None = None) -> None:
+                 batch_id: int | None = None, greatest_by: Sequence[str] = ()) -> None:
     """Upsert ``changes`` (at most one row per key, full new values) into the
     keyed Parquet table at ``table``.
 
+    With ``greatest_by`` a stored row stays unless the new one is greater in
+    these columns, so that late rows change nothing.
+
     Only the hash buckets that ``changes`` touches are read and rewritten:
     their stored rows minus the changed keys, plus the changes. The merged
     buckets are written to ``staging`` first (a table cannot be overwritten
@@ -128,24 +149,30 @@ def merge_by_key(changes: DataFrame, table: str, key: Sequence[str], *, staging:
     key = list(key)
     schema = changes.schema
     marker = f"{staging}.batch"
-    if batch_id is None or _staged_batch(spark, marker) != batch_id:
+    if batch_id is None or _noted(spark, marker) != batch_id:
         bucket = F.pmod(F.hash(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
         tagged = changes.withColumn(BUCKET_COL, bucket)
+        try:
+            stored = spark.read.schema(_with_bucket(schema)).parquet(table)
+        except AnalysisException:
+            stored = None
+        if stored is not None and greatest_by:
+            old, new = stored.alias("old"), tagged.alias("new")
+            same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in [BUCKET_COL, *key]]
+            outdone = F.struct(*[f"old.{c}" for c in greatest_by]) >= F.struct(*[f"new.{c}" for c in greatest_by])
+            tagged = new.join(old, [*same, outdone], "left_anti")
         # At most `buckets` small integers reach the driver.
         touched = [r[0] for r in tagged.select(BUCKET_COL).distinct().collect()]
         if not touched:
             return
         merged = tagged
-        try:
-            stored = spark.read.schema(_with_bucket(schema)).parquet(table)
-        except AnalysisException:
-            stored = None
         if stored is not None:
-            kept = stored.where(F.col(BUCKET_COL).isin(touched)).join(tagged.select(*key), on=key, how="left_anti")
+            old, new = stored.where(F.col(BUCKET_COL).isin(touched)).alias("old"), tagged.alias("new")
+            kept = old.join(new, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in key], "left_anti")
             merged = kept.unionByName(tagged)
         merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
         if batch_id is not None:
-            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
+            _note(spark, marker, batch_id)
     (
         spark.read.schema(_with_bucket(schema)).parquet(staging)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

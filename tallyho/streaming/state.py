@@ -1,21 +1,20 @@
 """Stateful streams: running counts and current-value tables kept by key.
 
-The running values live in Spark's state store (checkpointed with the
-query), so a restart resumes from the last committed batch without
-recounting. Each micro-batch emits only the keys it changed (update mode),
-with their full new values, and ``merge_by_key`` merges them into the keyed
-table: only the hash buckets holding changed keys are rewritten. Because a
-batch carries full values rather than increments, merging a replayed batch
-again leaves the same table, so restarts are exactly-once.
-
-For very many keys, run these queries with the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so state lives on local
-disk rather than executor memory.
+Running counts live in Spark's state store (checkpointed with the query), so
+a restart resumes from the last committed batch without recounting. Current
+values need no state of their own: each micro-batch is reduced to one row per
+key and compared with the stored table.
+
+``merge_by_key`` merges the keys that a batch changed, with their full new
+values, into the keyed table: only the hash buckets holding changed keys are
+rewritten. Because a batch carries full values rather than increments,
+merging a replayed batch again leaves the same table, so restarts are
+exactly-once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyho.plans.ratings import first_violation
 from tallyho.sources.tables import read_table
 from tallyho.streaming.io import (
+    bucket_count,
     merge_by_key,
     read_keyed,
     read_stream,
@@ -54,18 +54,20 @@ LATEST_RATING_SCHEMA = T.StructType([
 
 
 def _merge_each_batch(changes: DataFrame, key: list[str], table: str, checkpoint: str, trigger: dict,
-                      shape: Callable[[DataFrame], DataFrame], output_mode: str, buckets: int) -> StreamingQuery:
+                      shape: Callable[[DataFrame], DataFrame], output_mode: str, buckets: int | None = None,
+                      greatest_by: Sequence[str] = ()) -> StreamingQuery:
     require_progress(changes.sparkSession, table, checkpoint)
     # The merge's own files belong to the progress, so a new checkpoint never meets an old batch number.
     staging, incoming = f"{checkpoint}/merge/staging", f"{checkpoint}/merge/incoming"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Evaluate the micro-batch once (it carries the state update) by storing
+        # Evaluate the micro-batch once (it may carry a state update) by storing
         # its changes; the merge then reads that small table as often as it needs.
         shaped = shape(batch)
         shaped.write.mode("overwrite").parquet(incoming)
         changes = batch.sparkSession.read.schema(shaped.schema).parquet(incoming)
-        merge_by_key(changes, table, key, staging=staging, buckets=buckets, batch_id=batch_id)
+        merge_by_key(changes, table, key, staging=staging, batch_id=batch_id, greatest_by=greatest_by,
+                     buckets=buckets or bucket_count(changes, f"{checkpoint}/merge/buckets"))
 
     return (
         changes.writeStream.outputMode(output_mode).foreachBatch(merge)
@@ -86,31 +88,34 @@ def start_items_by_hour(spark: SparkSession, source: str, table: str, checkpoint
 
 def start_current_plan(spark: SparkSession, source: str, plans: DataFrame, table: str, checkpoint: str,
                        trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
-                       buckets: int = 64) -> StreamingQuery:
+                       buckets: int | None = None) -> StreamingQuery:
     """Each customer's current plan: the row last by (start_date, plan_id).
 
-    The state keeps the greatest (start_date, plan_id) per customer, so a late
-    row older than the stored one, or a repeated row, changes nothing.
+    The table itself holds the greatest (start_date, plan_id) so far, so a late
+    row older than the stored one, or a repeated row, changes nothing. Without
+    ``buckets`` their number follows the size of the first batch; it can't
+    change later, so name one for a table that will outgrow its first batch.
     """
     s = read_stream(spark, source, "subscriptions", max_files_per_trigger)
-    current = s.groupBy("customer_id").agg(F.max(F.struct("start_date", "plan_id")).alias("cur"))
 
     def shape(batch: DataFrame) -> DataFrame:
-        rows = batch.select("customer_id", F.col("cur.plan_id").alias("plan_id"), F.col("cur.start_date").alias("since"))
+        last = batch.groupBy("customer_id").agg(F.max(F.struct("start_date", "plan_id")).alias("cur"))
+        rows = last.select("customer_id", F.col("cur.plan_id").alias("plan_id"), F.col("cur.start_date").alias("since"))
         named = rows.join(plans.select("plan_id", "plan_name"), "plan_id", "left")
         return named.select("customer_id", "plan_id", "plan_name", "since")
 
-    return _merge_each_batch(current, ["customer_id"], table, checkpoint, trigger, shape, "update", buckets)
+    return _merge_each_batch(s, ["customer_id"], table, checkpoint, trigger, shape, "append", buckets, ("since", "plan_id"))
 
 
 def start_latest_rating(spark: SparkSession, source: str, table: str, checkpoint: str,
                         trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
-                        buckets: int = 64) -> StreamingQuery:
+                        buckets: int | None = None) -> StreamingQuery:
     """One current rating per order: a valid rating replaces any earlier one.
 
     Arrival order decides: a later batch replaces the stored rating, and
     within a batch the row of the newer file, then the later row, wins. Ratings
-    that break the table rules never replace a stored rating.
+    that break the table rules never replace a stored rating. ``buckets`` as in
+    :func:`start_current_plan`.
     """
     s = read_stream(spark, source, "rating_system", max_files_per_trigger)
     file = "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"

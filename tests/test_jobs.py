@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -209,6 +210,27 @@ def test_current_plan_upsert_ignores_late_older_rows(spark, sf0001, scratch_dir)
                           (3, 9, None, dt.date(2020, 3, 1))], key=str)
 
 
+def test_late_plan_changes_leave_the_table_files_alone(spark, sf0001, scratch_dir):
+    # Made-up plan changes: the second file holds late and repeated rows only, the third changes one customer.
+    src, schema = f"{scratch_dir}/src", SCHEMAS["subscriptions"]
+    os.makedirs(src)
+    plans = read_table(spark, sf0001, "plans")
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    newest = [(i, 1, dt.date(2020, 5, 1)) for i in range(200)]
+    late = [(i, 2, dt.date(2020, 4, 1)) for i in range(200)] + newest[:50] + [(7, 0, dt.date(2020, 5, 1)), (8, 2, None)]
+    files = []
+    for name, rows in (("a", newest), ("b", late), ("c", [(9, 2, dt.date(2020, 5, 1))])):
+        _write_rows(rows, schema, f"{src}/{name}.parquet")
+        query = state.start_current_plan(spark, src, plans, out, ckpt)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+        files.append({str(f.relative_to(out)) for f in Path(out).rglob("*.parquet")})
+    assert files[0] == files[1]
+    assert len({f.split("/")[0] for f in files[1] ^ files[2]}) == 1
+    got = {r.customer_id: (r.plan_id, r.since) for r in read_keyed(spark, out, state.CURRENT_PLAN_SCHEMA).collect()}
+    assert got == {i: (2 if i == 9 else 1, dt.date(2020, 5, 1)) for i in range(200)}
+
+
 def test_latest_rating_replaces_earlier_rating(spark, scratch_dir):
     # Made-up ratings arriving in two files; order 10 is rated again, order 11 gets an invalid re-rating.
     src = f"{scratch_dir}/src"
