@@ -13,9 +13,13 @@ share.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyho.sources.sinks import checkpoint_root
+
 #: Salts of a paragraph's two 64-bit hashes. A word triple has two as well.
 SALTS = (1, 2)
 #: Every lane counts modulo this.
@@ -120,7 +124,11 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     keys = ["doc_id", "row", "following", "n_chars", "edited_sha256"]
     prints = fingerprints(rows.select(*keys, "v.is_edited", "v.version"), [*keys, "is_edited"], "version")
     of = {edited: F.max(F.when(F.col("is_edited") == edited, F.col("fingerprint"))) for edited in (False, True)}
-    both = prints.groupBy(*keys).agg(of[False].alias("_own"), of[True].alias("_edited")).checkpoint()
+    both = prints.groupBy(*keys).agg(of[False].alias("_own"), of[True].alias("_edited"))
+    # most lanes hold small numbers, which a Parquet table packs and a checkpoint doesn't
+    stored = f"{checkpoint_root(docs.sparkSession)}/versions-{uuid.uuid4().hex}"
+    both.write.parquet(stored)
+    both = docs.sparkSession.read.parquet(stored)
     nexts = both.groupBy(F.col("doc_id").alias("following")).agg(F.min("_own").alias("_next"))
     return both.join(nexts, "following", "left").select(
         "doc_id", "n_chars", "edited_sha256",
