@@ -102,8 +102,8 @@ def _batches(texts: list[str | None]) -> Iterator[list[str]]:
         yield batch
 
 
-def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages and their prototypes (rows of length 1) from every labelled text.
+def sum_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
+    """Languages and the sums (rows) of the profiles of all their labelled texts.
 
     Each task sums its texts by language, so what is gathered grows with the
     number of languages and tasks only. Texts weigh the same whatever their
@@ -126,7 +126,38 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
     places = parts.select("lang", F.posexplode("vector").alias("i", "v")).groupBy("lang", "i").agg(F.sum("v").alias("v"))
     whole = places.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("i", "v"))).alias("v")).orderBy("lang").collect()
     vectors = np.array([[x.v for x in r.v] for r in whole], dtype=np.float32).reshape(-1, DIMENSIONS)
-    return [r.lang for r in whole], unit(vectors)
+    return [r.lang for r in whole], vectors
+
+
+def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
+    """Languages and their prototypes (rows of length 1) from every labelled text."""
+    languages, sums = sum_profiles(labelled, text, lang)
+    return languages, unit(sums)
+
+
+def learn_cutoffs(labelled: DataFrame, languages: list[str], sums: np.ndarray, text: str = "text", lang: str = "lang") -> dict[str, float]:
+    """Cosine below which a text isn't in a language: a tenth less than what 99 % of
+    the language's own labelled texts reach.
+
+    Each text is compared with the sum of the others, so that a language with few
+    texts isn't taken for a narrow one. A language with a single text has no cutoff.
+    """
+    place = {x: i for i, x in enumerate(languages)}
+
+    @F.pandas_udf("double")
+    def fit(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        out, i = [], 0
+        for batch in _batches(texts.tolist()):
+            rows = unit(profiles(batch))
+            others = sums[[place[x] for x in langs[i : i + len(batch)]]] - rows
+            i += len(batch)
+            size = np.linalg.norm(others, axis=1)
+            out += [float(c / n) if n > 0.01 else None for c, n in zip((rows * others).sum(axis=1), size)]
+        return pd.Series(out, dtype=object)
+
+    rows = labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang")).dropna()
+    lowest = rows.select("lang", fit("text", "lang").alias("fit")).groupBy("lang").agg(F.percentile_approx("fit", 0.01).alias("fit"))
+    return {r.lang: 0.9 * r.fit for r in lowest.collect() if r.fit is not None}
 
 
 def identify(text: Column, languages: list[str], prototypes: np.ndarray) -> Column:
@@ -170,11 +201,20 @@ def identify_languages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return named.select(*plain.columns, F.col("_named.lang").alias("lang_pred"), F.col("_named.score").alias("score"))
 
 
-def drop_foreign(docs: DataFrame, *, least: float = 0.1, min_chars: int = 200, **columns: str) -> DataFrame:
-    """Drop texts without a letter, and texts of ``min_chars`` characters or more
-    whose cosine with every learned language is below ``least``. Shorter texts say
-    too little to be rejected. The columns of ``docs`` stay as they are."""
-    text = columns.get("text", "text")
-    found = identify_languages(docs.withColumn("_row", F.struct(*docs.columns)), **columns)
-    foreign = (F.col("lang_pred") == UNKNOWN) | (F.length(text) >= min_chars) & (F.col("score") < least)
-    return found.where(~foreign).select("_row.*")
+def drop_foreign(docs: DataFrame, *, least: float = 0.1, min_chars: int = 200, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Drop texts without a letter, and those in none of the labelled languages.
+
+    A text of ``min_chars`` characters or more is in none of them if its cosine with
+    the nearest is below that language's cutoff (:func:`learn_cutoffs`). Where the
+    text has a label, the label counts, unless the cosine is below ``least``. Shorter
+    texts say too little to be rejected. The columns of ``docs`` stay as they are.
+    """
+    languages, sums = sum_profiles(docs, text, lang)
+    cutoffs = learn_cutoffs(docs.where(F.length(docs[text]) >= min_chars), languages, sums, text, lang)
+    found = docs.withColumn("_named", identify(docs[text], languages, unit(sums)))
+    cutoff = F.lit(least)
+    for name, value in cutoffs.items():
+        cutoff = F.when(F.col("_named.lang") == name, max(value, least)).otherwise(cutoff)
+    cutoff = F.when(docs[lang].isNull(), cutoff).otherwise(least)
+    foreign = (F.col("_named.lang") == UNKNOWN) | (F.length(docs[text]) >= min_chars) & (F.col("_named.score") < cutoff)
+    return found.where(~foreign).drop("_named")

@@ -51,3 +51,15 @@ def test_empty_table_and_no_labels(spark):
     assert la.identify_languages(empty).count() == 0
     unlabelled = spark.createDataFrame([(1, "some words", None)], DOCS)
     assert [tuple(x) for x in la.identify_languages(unlabelled).select("lang_pred", "score").collect()] == [("und", 0.0)]
+
+
+def test_a_language_without_labels_is_dropped(spark):
+    r = random.Random(9)
+    # made-up languages that share an alphabet and a few syllables
+    own = {"ee": "ba ru ti no ke schi".split(), "ff": "sen ung ver ich ti ar".split(), "gg": "ma lo du pa ni ver".split()}
+    langs = [r.choice(list(own)) for _ in range(240)]
+    docs = [(i, " ".join("".join(r.choices(own[x], k=r.randint(1, 4))) for _ in range(r.randint(50, 200))), x) for i, x in enumerate(langs)]
+    for left_out in own:
+        rows = [(i, t, None if x == left_out or i % 4 == 0 else x) for i, t, x in docs] + [(1000, docs[0][1][:100], None)]
+        kept = {x.doc_id for x in la.drop_foreign(spark.createDataFrame(rows, DOCS)).collect()}
+        assert kept == {i for i, _, x in docs if x != left_out} | {1000}
