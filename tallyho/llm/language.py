@@ -207,9 +207,12 @@ def drop_foreign(docs: DataFrame, *, least: float = 0.1, min_chars: int = 200, t
     A text of ``min_chars`` characters or more is in none of them if its cosine with
     the nearest is below that language's cutoff (:func:`learn_cutoffs`). Where the
     text has a label, the label counts, unless the cosine is below ``least``. Shorter
-    texts say too little to be rejected. The columns of ``docs`` stay as they are.
+    texts say too little to be rejected, and without any label only texts without a
+    letter are. The columns of ``docs`` stay as they are.
     """
     languages, sums = sum_profiles(docs, text, lang)
+    if not languages:
+        return docs.where(docs[text].rlike(r"\p{L}"))
     cutoffs = learn_cutoffs(docs.where(F.length(docs[text]) >= min_chars), languages, sums, text, lang)
     found = docs.withColumn("_named", identify(docs[text], languages, unit(sums)))
     cutoff = F.lit(least)

@@ -63,3 +63,10 @@ def test_a_language_without_labels_is_dropped(spark):
         rows = [(i, t, None if x == left_out or i % 4 == 0 else x) for i, t, x in docs] + [(1000, docs[0][1][:100], None)]
         kept = {x.doc_id for x in la.drop_foreign(spark.createDataFrame(rows, DOCS)).collect()}
         assert kept == {i for i, _, x in docs if x != left_out} | {1000}
+
+
+def test_without_labels_only_texts_without_letters_are_dropped(spark):
+    rows = [(1, "some words " * 40, None), (2, "слова", None), (3, "12 !", None), (4, None, None)]
+    assert {x.doc_id for x in la.drop_foreign(spark.createDataFrame(rows, DOCS)).collect()} == {1, 2}
+    held = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 5 == 0)
+    assert la.drop_foreign(spark.createDataFrame([(held, "the only labelled text", "aa")], DOCS)).count() == 1
