@@ -4,7 +4,7 @@ An item may differ from a passage in a share of its characters: its error
 budget. Cut into one piece more than that budget, at least one piece must
 appear unchanged. One automaton finds the pieces of all items in a single pass
 over a text, and only the stretch around a hit is compared with the item, by
-Myers' bit-parallel edit distance.
+Myers' bit-parallel edit distance. Short items must appear unchanged, as whole words.
 """
 
 from __future__ import annotations
@@ -50,13 +50,20 @@ def search_distance(pattern: dict[str, int], m: int, text: str) -> int:
     return best
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether a word runs on across ``at``. From U+2E80 on, scripts mostly write words without blanks."""
+    return 0 < at < len(text) and all(c.isalnum() and c < "\u2e80" for c in text[at - 1 : at + 1])
+
+
 class ItemIndex:
-    """Benchmark items cut into pieces, searchable in one pass."""
+    """Benchmark items cut into pieces, searchable in one pass. Those shorter than
+    ``min_chars`` are found word for word only."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float):
+    def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float, min_chars: int):
+        self.min_chars = min_chars
         self.items, pieces = [], {}
         for item_id, text in items:
-            m, budget = len(text), int(len(text) * error_rate)
+            m, budget = len(text), int(len(text) * error_rate) if len(text) >= min_chars else 0
             bits: dict[str, int] = {}
             for i, c in enumerate(text):
                 bits[c] = bits.get(c, 0) | 1 << i
@@ -77,6 +84,10 @@ class ItemIndex:
         for end, where in self.automaton.iter(text):
             for k, offset in where:
                 _, item, budget, _ = self.items[k]
+                if len(item) < self.min_chars:
+                    if k not in stretches and not inside_word(text, end + 1 - len(item)) and not inside_word(text, end + 1):
+                        stretches[k] = [[end + 1 - len(item), end + 1]]
+                    continue
                 a = max(0, end + 1 - offset - budget)
                 b = end + 1 - offset + len(item) + budget
                 own = stretches.setdefault(k, [])
@@ -94,22 +105,22 @@ class ItemIndex:
         return found
 
 
-_BUILT: dict[tuple[int, float], ItemIndex] = {}
+_BUILT: dict[tuple[int, float, int], ItemIndex] = {}
 
 
-def _index(shared: Broadcast, error_rate: float) -> ItemIndex:
+def _index(shared: Broadcast, error_rate: float, min_chars: int) -> ItemIndex:
     """Each Python worker builds an index once, and keeps the latest."""
-    key = (id(shared.value), error_rate)
+    key = (id(shared.value), error_rate, min_chars)
     if key not in _BUILT:
         _BUILT.clear()
-        _BUILT[key] = ItemIndex(shared.value, error_rate)
+        _BUILT[key] = ItemIndex(shared.value, error_rate, min_chars)
     return _BUILT[key]
 
 
-def _search(shared: Broadcast, error_rate: float) -> Callable[[Column], Column]:
+def _search(shared: Broadcast, error_rate: float, min_chars: int) -> Callable[[Column], Column]:
     @F.pandas_udf(HITS)
     def search(texts: pd.Series) -> pd.Series:
-        index = _index(shared, error_rate)
+        index = _index(shared, error_rate, min_chars)
         return pd.Series([[{"item_id": k, "distance": d} for k, d in index.find(t)] for t in texts], dtype=object)
 
     return search
@@ -119,20 +130,20 @@ def leaked_items(benchmark: DataFrame, text: Column, *, error_rate: float = 0.06
     """Column with the items found in ``text``: an array of ``item_id`` and ``distance``.
 
     ``benchmark`` has ``item_id`` and ``text``. Items shorter than
-    ``min_chars`` characters, in single spaces, can't be told from chance and
-    are left out, as are NULL ones. A NULL or empty text holds no item. Equal
-    items are each reported.
+    ``min_chars`` characters, in single spaces, are found word for word only, as
+    an edit may make another text of them. NULL and blank items are left out. A
+    NULL or empty text holds no item. Equal items are each reported.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.length("text") >= min_chars)
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.length("text") > 0)
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     rounds = -(-chars // ROUND_CHARS) or 1
     found = []
     for i in range(rounds):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(rounds)) == i).collect()
         shared = benchmark.sparkSession.sparkContext.broadcast(
-            [(r.item_id, t) for r in rows if len(t := normal(r.text)) >= min_chars]
+            [(r.item_id, t) for r in rows if (t := normal(r.text))]
         )
-        found.append(_search(shared, error_rate)(text))
+        found.append(_search(shared, error_rate, min_chars)(text))
     return found[0] if len(found) == 1 else F.concat(*found)
 
 

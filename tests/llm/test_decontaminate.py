@@ -39,8 +39,17 @@ def test_odd_rows_and_empty_tables(spark):
     item = "thirty-two characters are enough to tell a leak from chance"
     items = spark.createDataFrame([(1, item), (1, item), (None, f"{item} too"), (2, None), (3, ""), (4, "short")], ITEMS)
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, f"so {item} too", 0), (4, "short", 0)], "doc_id bigint, text string, item_id int")
-    assert sorted((r.doc_id, str(r.item_id), r.distance) for r in d.find_leaks(docs, items).collect()) == [(3, "1", 0), (3, "1", 0), (3, "None", 0)]
-    assert [r.doc_id for r in d.drop_leaking(docs, items).orderBy("doc_id").collect()] == [1, 2, 4]
+    assert sorted((r.doc_id, str(r.item_id), r.distance) for r in d.find_leaks(docs, items).collect()) == [(3, "1", 0), (3, "1", 0), (3, "None", 0), (4, "4", 0)]
+    assert [r.doc_id for r in d.drop_leaking(docs, items).orderBy("doc_id").collect()] == [1, 2]
     assert d.find_leaks(docs, items.limit(0)).count() == 0
     assert d.drop_leaking(docs, items.limit(0)).count() == 4
     assert d.find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_short_items_are_found_word_for_word():
+    index = d.ItemIndex([(1, "who wrote emma?"), (2, "art of war"), (3, "最长的河"), (4, "how many legs has a spider")], 0.06, 32)
+    for text, found in {
+        "Q: Who  wrote\nEmma? A: Austen": [1], "who wrote emmas?": [], "the start of war": [], "part of war, art of war": [2], "art of warfare": [],
+        "世界上最长的河是": [3], "How many legs has a spider": [4], "how many leg has a spider": [],
+    }.items():
+        assert index.find(text) == [(k, 0) for k in found], text
