@@ -9,7 +9,9 @@ Myers' bit-parallel edit distance. Short items must appear unchanged, as whole w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import ahocorasick
 import pandas as pd
@@ -17,7 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters of benchmark text sent to the executors at once. More items are searched in further rounds.
+from tallyho.sources.sinks import checkpoint_root
+
+#: Characters of benchmark text sent to the executors at once. More items are searched in further passes over the documents.
 ROUND_CHARS = 16_000_000
 HITS = "array<struct<item_id: bigint, distance: int>>"
 
@@ -105,15 +109,16 @@ class ItemIndex:
         return found
 
 
-_BUILT: dict[tuple[int, float, int], ItemIndex] = {}
+_BUILT: dict[tuple[str, float, int], ItemIndex] = {}
 
 
 def _index(shared: Broadcast, error_rate: float, min_chars: int) -> ItemIndex:
     """Each Python worker builds an index once, and keeps the latest."""
-    key = (id(shared.value), error_rate, min_chars)
+    name, items = shared.value
+    key = (name, error_rate, min_chars)
     if key not in _BUILT:
         _BUILT.clear()
-        _BUILT[key] = ItemIndex(shared.value, error_rate, min_chars)
+        _BUILT[key] = ItemIndex(items, error_rate, min_chars)
     return _BUILT[key]
 
 
@@ -126,38 +131,53 @@ def _search(shared: Broadcast, error_rate: float, min_chars: int) -> Callable[[C
     return search
 
 
-def leaked_items(benchmark: DataFrame, text: Column, *, error_rate: float = 0.06, min_chars: int = 32) -> Column:
-    """Column with the items found in ``text``: an array of ``item_id`` and ``distance``.
+def _searches(benchmark: DataFrame, error_rate: float = 0.06, min_chars: int = 32) -> Iterator[tuple[Callable[[Column], Column], bool]]:
+    """Searches of a text for a part of the items each, and whether there are several.
 
-    ``benchmark`` has ``item_id`` and ``text``. Items shorter than
-    ``min_chars`` characters, in single spaces, are found word for word only, as
-    an edit may make another text of them. NULL and blank items are left out. A
-    NULL or empty text holds no item. Equal items are each reported.
+    Of several, only one part is in memory at a time: what a search finds must be
+    stored before the next is taken.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.length("text") > 0)
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     rounds = -(-chars // ROUND_CHARS) or 1
-    found = []
     for i in range(rounds):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(rounds)) == i).collect()
-        shared = benchmark.sparkSession.sparkContext.broadcast(
-            [(r.item_id, t) for r in rows if (t := normal(r.text))]
-        )
-        found.append(_search(shared, error_rate, min_chars)(text))
-    return found[0] if len(found) == 1 else F.concat(*found)
+        part = [(r.item_id, t) for r in rows if (t := normal(r.text))]
+        shared = benchmark.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, part))
+        del rows, part
+        yield _search(shared, error_rate, min_chars), rounds > 1
+        shared.destroy()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """One row per document and benchmark item in it: ``doc_id``, ``item_id``
     and ``distance`` (edits between the item and the nearest passage).
 
-    Options and odd cases as in :func:`leaked_items`. Documents without a leak
-    have no row. Repeated documents are each reported.
+    ``benchmark`` has ``item_id`` and ``text``. An item may differ in a share of
+    ``error_rate`` of its characters (0.06). Items shorter than ``min_chars``
+    characters (32), in single spaces, are found word for word only, as an edit may
+    make another text of them. NULL and blank items are left out. A NULL or empty
+    text holds no item. Equal items are each reported. Documents without a leak have
+    no row. Repeated documents are each reported.
     """
-    hits = docs.select("doc_id", F.explode(leaked_items(benchmark, docs["text"], **options)).alias("hit"))
-    return hits.select("doc_id", "hit.item_id", "hit.distance")
+    stored = []
+    for search, several in _searches(benchmark, **options):
+        hits = docs.select("doc_id", F.explode(search(docs["text"])).alias("hit")).select("doc_id", "hit.item_id", "hit.distance")
+        if not several:
+            return hits
+        checkpoint_root(docs.sparkSession)
+        stored.append(hits.checkpoint())
+    return reduce(DataFrame.union, stored)
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that hold no benchmark item, all columns as they are."""
-    return docs.where(F.size(leaked_items(benchmark, docs["text"], **options)) == 0)
+    """The documents that hold no benchmark item, all columns as they are. Options
+    and odd cases as in :func:`find_leaks`."""
+    stored = []
+    for search, several in _searches(benchmark, **options):
+        if not several:
+            return docs.where(F.size(search(docs["text"])) == 0)
+        checkpoint_root(docs.sparkSession)
+        leaking = docs.where(F.size(search(docs["text"])) > 0)
+        stored.append(leaking.select(F.sha2("text", 256).alias("_leaking")).distinct().checkpoint())
+    return docs.join(reduce(DataFrame.union, stored), F.sha2(docs["text"], 256) == F.col("_leaking"), "left_anti")

@@ -53,3 +53,19 @@ def test_short_items_are_found_word_for_word():
         "世界上最长的河是": [3], "How many legs has a spider": [4], "how many leg has a spider": [],
     }.items():
         assert index.find(text) == [(k, 0) for k in found], text
+
+
+def test_a_large_benchmark_is_searched_part_by_part(spark, monkeypatch):
+    items = spark.createDataFrame([(i, f"question number {i} of a benchmark that is large") for i in range(100, 140)], ITEMS)
+    docs = spark.createDataFrame([(i, f"so question number {i} of a benchmark that is large" if i % 2 else None if i % 4 else "x") for i in range(100, 140)], "doc_id bigint, text string")
+    options = {"error_rate": 0.0}
+    whole = sorted(d.find_leaks(docs, items, **options).collect())
+    sizes = []
+    broadcast = type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: (sizes.append(len(value[1])), broadcast(self, value))[1])
+    monkeypatch.setattr(d, "ROUND_CHARS", 500)
+    found = d.find_leaks(docs, items, **options)
+    # all parts were searched and released before the result is read
+    assert len(sizes) == 4 and sum(sizes) == 40
+    assert sorted(found.collect()) == whole and len(whole) == 20
+    assert {r.doc_id for r in d.drop_leaking(docs, items, **options).collect()} == set(range(100, 140, 2))
