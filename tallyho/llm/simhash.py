@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.components import connected_components
@@ -120,6 +120,25 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return own.union(probes).repartition("cell", "part").sortWithinPartitions("cell", "part", "probe").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _printed(docs: DataFrame, shingle: int, key: str, text: str) -> DataFrame:
+    """``doc_id``, ``fp`` and ``digest`` of each text."""
+
+    @F.pandas_udf("bigint")
+    def printed(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
+
+    return docs.select(docs[key].alias("doc_id"), printed(docs[text]).alias("fp"), F.xxhash64(docs[text]).alias("digest"))
+
+
+def _linked(prints: DataFrame, least: Column, radius: int) -> DataFrame:
+    """``fp``, ``least`` of its documents, and ``group``."""
+    nodes = prints.groupBy("fp").agg(least.alias("least")).checkpoint()
+    groups = connected_components(near_links(nodes.select("fp"), radius))
+    return nodes.join(groups, nodes["fp"] == groups["node"], "left").select(
+        "fp", "least", F.coalesce("component", "fp").alias("group")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, *, shingle: int = 3, radius: int = 3, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -132,17 +151,8 @@ def near_duplicate_groups(
     empty table gives an empty result. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-
-    @F.pandas_udf("bigint")
-    def printed(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
-
-    prints = docs.select(docs[key].alias("doc_id"), printed(docs[text]).alias("fp")).checkpoint()
-    nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
-    groups = connected_components(near_links(nodes.select("fp"), radius))
-    linked = nodes.join(groups, nodes["fp"] == groups["node"], "left").select(
-        "fp", "least", F.coalesce("component", "fp").alias("group")
-    )
+    prints = _printed(docs, shingle, key, text).drop("digest").checkpoint()
+    linked = _linked(prints, F.min("doc_id"), radius)
     smallest = linked.groupBy("group").agg(F.min("least").alias("component_id"))
     named = linked.join(smallest, "group").select("fp", "component_id")
     return prints.join(named, "fp").select(
@@ -150,13 +160,16 @@ def near_duplicate_groups(
     )
 
 
-def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id.
-
-    Options as in :func:`near_duplicate_groups`. Of equal rows one stays. A group
-    without any id keeps its different texts.
-    """
-    key, text = options.get("key", "doc_id"), options.get("text", "text")
-    groups = near_duplicate_groups(docs, **options)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, docs[key].eqNullSafe(F.col("_first")), "left_semi").dropDuplicates([key, text])
+def keep_one_per_group(
+    docs: DataFrame, *, shingle: int = 3, radius: int = 3, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One document of each group of :func:`near_duplicate_groups`: that with the
+    smallest id. Of different texts with that id, and of a group without any id, one
+    text stays; of equal rows one."""
+    checkpoint_root(docs.sparkSession)
+    prints = _printed(docs, shingle, key, text).checkpoint()
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest"))
+    first = _linked(prints, least, radius).groupBy("group").agg(F.min("least").alias("least"))
+    first = first.select(F.col("least.doc_id").alias("_first"), F.col("least.digest").alias("_digest"))
+    same = docs[key].eqNullSafe(F.col("_first")) & (F.xxhash64(docs[text]) == F.col("_digest"))
+    return docs.join(first, same, "left_semi").dropDuplicates([key, text])
