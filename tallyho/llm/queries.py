@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import decontaminate, language, lines, mixing, personal, simhash, tokens, wrappers
+from tallyho.llm import decontaminate, importance, language, lines, mixing, personal, simhash, tokens, wrappers
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +74,10 @@ def run_language_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Language of each document, learned from four fifths of them."""
     docs = corpus_table(spark, root, "documents").select("doc_id", "text", "lang")
     return language.identify_languages(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def run_target_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark."""
+    return importance.importance_ranks(
+        corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"), percent=25, min_words=20
+    )
