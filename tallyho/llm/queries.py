@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import decontaminate, importance, language, lines, mixing, personal, simhash, tokens, wrappers
+from tallyho.llm import decontaminate, importance, language, lines, mixing, personal, simhash, sketches, tokens, wrappers
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,6 +76,11 @@ def run_language_predictions(spark: SparkSession, root: str) -> DataFrame:
     return language.identify_languages(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def run_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their five-word runs, and which one stays."""
+    return sketches.similar_documents(corpus_table(spark, root, "documents"), shingle=5, percent=85)
+
+
 def run_target_resampling(spark: SparkSession, root: str) -> DataFrame:
     """A quarter of the documents, drawn so that they resemble the benchmark."""
     return importance.importance_ranks(
