@@ -19,10 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.llm.components import connected_components
+from tallyho.llm.components import connected_components, stars
 from tallyho.sources.sinks import checkpoint_root
 
-#: Fingerprints that a tile compares with others at once, at most.
+#: A task compares the fingerprints near a cell for each so many in the cell itself.
 TILE_ROWS = 20_000
 #: Cells of the largest array in a comparison.
 BLOCK_CELLS = 4_000_000
@@ -51,20 +51,6 @@ def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
     return int.from_bytes(np.packbits(ones * 2 > len(h)).tobytes(), "big")
 
 
-def stars(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """Smallest node reachable from each of ``n`` nodes over the links a-b."""
-    label = np.arange(n)
-    while True:
-        least = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, label[a], least)
-        np.minimum.at(new, label[b], least)
-        new = new[new]
-        if np.array_equal(new, label):
-            return label
-        label = new
-
-
 def tile_links(own: np.ndarray, others: np.ndarray, radius: int) -> np.ndarray:
     """Links between a tile's fingerprints and others that differ in ``radius``
     bits or fewer, reduced to one link per fingerprint and block."""
@@ -81,8 +67,13 @@ def tile_links(own: np.ndarray, others: np.ndarray, radius: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def near_links(prints: DataFrame, radius: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all fingerprints (``fp``, distinct) within ``radius`` bits."""
+def tiles(prints: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint (``fp``, distinct) in the cells where it must be compared.
+
+    ``probe`` is 0 for the cell's own fingerprints and 1 for those that come from cells
+    within ``radius``, its own included. A large cell is dealt into parts: each arriving
+    fingerprint goes to one of them, and the cell's own, which are far fewer, to all.
+    """
     quarters = [F.bit_count(F.shiftrightunsigned("fp", s).bitwiseAND(F.lit(0xFFFF))) for s in (48, 32, 16, 0)]
     cell = sum((F.shiftleft(q, p) for q, p in zip(quarters[1:], PACK[1:])), F.shiftleft(quarters[0], PACK[0]))
     placed = prints.select("fp", cell.alias("cell"))
@@ -92,12 +83,20 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     packed = [sum(x << p if x >= 0 else -((-x) << p) for x, p in zip(d, PACK)) for d in steps]
     # at most 17**4 rows, so it can be broadcast at any size of the input
     full = F.broadcast(placed.groupBy("cell").agg(F.ceil(F.count("fp") / F.lit(TILE_ROWS)).cast("int").alias("parts")))
-    own = placed.join(full, "cell").select("cell", F.pmod(F.xxhash64("fp"), "parts").cast("int").alias("part"), F.lit(0).alias("probe"), "fp")
+    own = (
+        placed.join(full, "cell")
+        .select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("probe"), "fp")
+    )
     probes = (
         placed.select("fp", F.explode(F.array(*[F.col("cell") + F.lit(p) for p in packed])).alias("cell"))
         .join(full, "cell")
-        .select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(1).alias("probe"), "fp")
+        .select("cell", F.pmod(F.xxhash64("fp"), "parts").cast("int").alias("part"), F.lit(1).alias("probe"), "fp")
     )
+    return own.union(probes)
+
+
+def near_links(prints: DataFrame, radius: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all fingerprints (``fp``, distinct) within ``radius`` bits."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, own_fp = None, np.empty(0, dtype=np.uint64)
@@ -117,7 +116,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
             found = np.concatenate(links).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
-    return own.union(probes).repartition("cell", "part").sortWithinPartitions("cell", "part", "probe").mapInArrow(compare, "a bigint, b bigint")
+    return tiles(prints, radius).repartition("cell", "part").sortWithinPartitions("cell", "part", "probe").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _printed(docs: DataFrame, shingle: int, key: str, text: str) -> DataFrame:

@@ -1,9 +1,11 @@
 import random
 
 import brute
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tallyho.llm import simhash
+from tallyho.llm import components
 from tallyho.llm.components import connected_components
 
 DOCS = "doc_id bigint, text string"
@@ -36,8 +38,10 @@ def test_groups_match_plain_version(spark):
     assert len(set(label)) < len(docs) - 20
 
 
-def test_links_at_the_radius_across_tiles(spark):
+@pytest.mark.parametrize("rows", [simhash.TILE_ROWS, 1])
+def test_links_at_the_radius_across_tiles(spark, monkeypatch, rows):
     """Chains of fingerprints that differ in exactly three bits, and pairs that differ in four."""
+    monkeypatch.setattr(simhash, "TILE_ROWS", rows)
     r = random.Random(3)
     prints, chains = [], []
     for _ in range(40):
@@ -57,7 +61,18 @@ def test_links_at_the_radius_across_tiles(spark):
     assert len(set(got.values())) == 40
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+def test_a_fingerprint_arrives_once_in_each_neighbouring_cell(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE_ROWS", 2)
+    near = [(sum(1 << b for b in bits),) for bits in ([0], [1], [2], [3], [4], [16], [17], [0, 1], [5, 6])]
+    dealt = simhash.tiles(spark.createDataFrame(near, "fp bigint"), 3)
+    arrived = [(r.fp, r.cell) for r in dealt.where("probe = 1").collect()]
+    assert len(arrived) == len(set(arrived)) > len(near)
+    assert dealt.where("probe = 0").groupBy("fp").count().agg({"count": "max"}).first()[0] == 3  # five of one cell, two in a part
+
+
+@pytest.mark.parametrize("block", [components.BLOCK_LINKS, 40])
+def test_components_of_a_long_chain_and_a_hub(spark, monkeypatch, block):
+    monkeypatch.setattr(components, "BLOCK_LINKS", block)
     links = [(i, i + 1) for i in range(100)] + [(500, i) for i in range(501, 700)] + [(3, 3), (900, None)]
     got = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
     assert got == {**dict.fromkeys(range(101), 0), **dict.fromkeys(range(500, 700), 500)}
