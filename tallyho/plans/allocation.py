@@ -122,6 +122,38 @@ def dwell_percentiles_approx(customer_nodes: DataFrame, open_end: dt.date = OPEN
     )
 
 
+def transactions_by_node(transactions: DataFrame, customer_nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Number and amount of transactions per node, by the spell that covers the day of each.
+
+    Of several such spells the latest start counts, then the latest end, the highest region
+    and node. Transactions outside every spell are counted with a NULL region and node.
+
+    Customers, days and spells meet by calendar month, so neither a busy customer nor a spell
+    of many years makes one large group. A day's transactions are summed before that.
+    """
+    days = transactions.distinct().groupBy("customer_id", "txn_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("txn_amount").alias("money")
+    ).withColumn("month", F.trunc("txn_date", "month"))
+    span = days.agg(F.struct(F.min("txn_date").alias("first"), F.max("txn_date").alias("last"))).scalar()
+    end = F.coalesce("end_date", F.lit(OPEN_END))
+    # spells last as long as there are transactions
+    first, last = F.greatest("start_date", span["first"]), F.least(end, span["last"])
+    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
+    spell = F.struct(F.col("start_date").alias("start"), end.alias("end"), F.col("end_date").isNull().alias("open"), "region_id", "node_id")
+    covering = spells(customer_nodes).where(first <= last).select(
+        F.col("customer_id").alias("of"), spell.alias("spell"), F.explode(months).alias("in_month")
+    )
+    covers = (F.col("customer_id") == F.col("of")) & (F.col("month") == F.col("in_month"))
+    covers &= F.col("txn_date").between(F.col("spell.start"), F.col("spell.end"))
+    placed = days.join(covering, covers, "left").groupBy("customer_id", "txn_date").agg(
+        F.max("spell").alias("spell"), F.first("n").alias("n"), F.first("money").alias("money")
+    )
+    totals = placed.groupBy("spell.region_id", "spell.node_id").agg(
+        F.sum("n").alias("transactions"), F.coalesce(F.sum("money"), F.lit(0)).cast("decimal(22,2)").alias("amount")
+    )
+    return totals.join(regions, "region_id", "left").select("region_id", "region_name", "node_id", "transactions", "amount")
+
+
 # ---- jobs ----
 
 def run_node_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,6 +192,11 @@ def run_dwell_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
     return dwell_percentiles_approx(Tables(spark, tables_dir).customer_nodes)
 
 
+def run_transactions_by_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return transactions_by_node(t.customer_transactions, t.customer_nodes, t.regions)
+
+
 # ---- reference SQL (DuckDB dialect) ----
 
 _CLOSED = """
@@ -203,3 +240,16 @@ WITH {_CLOSED}
 SELECT region_id, quantile_cont(len, 0.5) AS p50, quantile_cont(len, 0.8) AS p80, quantile_cont(len, 0.95) AS p95
 FROM c GROUP BY region_id
 """
+
+TRANSACTIONS_BY_NODE_SQL = """
+WITH t AS (SELECT row_number() OVER () AS row_id, * FROM (SELECT DISTINCT * FROM customer_transactions)),
+s AS (SELECT DISTINCT * FROM customer_nodes),
+m AS (SELECT t.row_id, t.txn_amount, s.region_id, s.node_id,
+             row_number() OVER (PARTITION BY t.row_id ORDER BY s.start_date DESC NULLS LAST, s.end_date DESC NULLS FIRST,
+                                s.region_id DESC, s.node_id DESC) AS place
+      FROM t LEFT JOIN s ON s.customer_id = t.customer_id AND t.txn_date >= s.start_date
+                        AND (s.end_date IS NULL OR t.txn_date <= s.end_date))
+SELECT m.region_id, r.region_name, m.node_id, COUNT(*) AS transactions,
+       CAST(COALESCE(SUM(m.txn_amount), 0) AS DECIMAL(22,2)) AS amount
+FROM m LEFT JOIN regions r ON r.region_id = m.region_id WHERE place = 1 GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ from tallyho.sources.tables import Tables
 def joining_to_annual(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Days from a customer's first row to their first annual plan: mean and
     customers per 30-day period, and over all ("all")."""
-    annual = F.broadcast(plans.where("plan_name = 'pro annual'").select("plan_id", F.lit(True).alias("annual")))
+    annual = plans.where("plan_name = 'pro annual'").select("plan_id", F.lit(True).alias("annual"))
     firsts = subscriptions.join(annual, "plan_id", "left").groupBy("customer_id").agg(
         F.min("start_date").alias("joined"), F.min(F.when(F.col("annual"), F.col("start_date"))).alias("upgraded")
     )
@@ -173,6 +173,39 @@ def activity_around_moves(customer_nodes: DataFrame, transactions: DataFrame, wi
     )
 
 
+def subscription_survival(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share of customers still subscribed after each number of
+    days after which someone left.
+
+    A customer leaves with their first churn. The others are counted for as long as they have
+    been observed, which is until the latest plan change of all.
+    """
+    observed_until = subscriptions.agg(F.max("start_date")).scalar()
+    customers = subscriptions.join(plans.select("plan_id", "plan_name"), "plan_id").groupBy("customer_id").agg(
+        F.min("start_date").alias("joined"), F.min(F.when(F.col("plan_name") == "churn", F.col("start_date"))).alias("left")
+    )
+    days = F.datediff(F.coalesce("left", observed_until), F.col("joined"))
+    # a row per number of days from here on
+    counted = customers.groupBy(days.alias("days")).agg(F.count(F.lit(1)).alias("customers"), F.count("left").alias("churned"))
+    at_risk = F.sum("customers").over(Window.orderBy(F.desc("days")))
+    stay = counted.withColumn("at_risk", at_risk).where("churned > 0").withColumn("stay", 1 - F.col("churned") / F.col("at_risk"))
+    return stay.select("days", "at_risk", "churned", F.product("stay").over(Window.orderBy("days")).alias("survival"))
+
+
+def sales_totals(dish_sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Dishes sold and revenue by year, month and dish, and by every part of these down to the
+    grand total. Columns that a total runs over are NULL.
+
+    Sales are summed per day and dish before they are expanded into the eight groupings.
+    """
+    daily = dish_sales.groupBy("order_date", "product_id").agg(F.count(F.lit(1)).alias("n")).join(menu.select("product_id", "price"), "product_id")
+    totals = daily.cube(F.year("order_date").alias("year"), F.month("order_date").alias("month"), "product_id").agg(
+        F.sum("n").alias("items"), F.sum(F.col("price") * F.col("n")).cast("decimal(22,2)").alias("revenue")
+    )
+    named = totals.join(menu.select("product_id", "product_name"), "product_id", "left")
+    return named.select("year", "month", "product_id", "product_name", "items", "revenue")
+
+
 # ---- jobs ----
 
 def run_subscription_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,6 +242,16 @@ def run_monthly_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_balances(Tables(spark, tables_dir).customer_transactions)
 
 
+def run_subscription_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return subscription_survival(t.subscriptions, t.plans)
+
+
+def run_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sales_totals(t.dish_sales, t.menu)
+
+
 # ---- reference SQL (DuckDB dialect) ----
 
 SUBSCRIPTION_REVENUE_BY_MONTH_SQL = """
@@ -257,3 +300,20 @@ SELECT o.day_offset, c.moves, COUNT(p.day_offset) AS transactions,
        CAST(COALESCE(SUM(p.txn_amount), 0) AS DECIMAL(22,2)) AS amount, COUNT(p.day_offset) / NULLIF(c.moves, 0) AS per_move
 FROM o CROSS JOIN c LEFT JOIN p ON p.day_offset = o.day_offset GROUP BY o.day_offset, c.moves
 """
+
+SUBSCRIPTION_SURVIVAL_SQL = """
+WITH c AS (SELECT customer_id, MIN(start_date) AS joined, MIN(start_date) FILTER (WHERE plan_name = 'churn') AS gone
+           FROM subscriptions JOIN plans USING (plan_id) GROUP BY customer_id),
+d AS (SELECT COALESCE(gone, (SELECT MAX(start_date) FROM subscriptions)) - joined AS days, gone IS NOT NULL AS churned FROM c),
+n AS (SELECT CAST(days AS INTEGER) AS days, COUNT(*) FILTER (WHERE churned) AS churned,
+             (SELECT COUNT(*) FROM d later WHERE later.days >= d.days) AS at_risk FROM d GROUP BY d.days)
+SELECT days, at_risk, churned, product(1 - churned / at_risk) OVER (ORDER BY days) AS survival FROM n WHERE churned > 0
+"""
+
+SALES_TOTALS_SQL = """
+SELECT year(order_date) AS year, month(order_date) AS month, s.product_id,
+       CASE WHEN s.product_id IS NOT NULL THEN MAX(m.product_name) END AS product_name,
+       COUNT(*) AS items, CAST(SUM(m.price) AS DECIMAL(22,2)) AS revenue
+FROM dish_sales s JOIN menu m ON m.product_id = s.product_id
+GROUP BY CUBE (year(order_date), month(order_date), s.product_id)
+"""

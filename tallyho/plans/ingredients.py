@@ -37,9 +37,12 @@ def _known_names(ids: Column, names: Column) -> Column:
 
 def _multiset_ids(recipe: str, exclusions: str, extras: str) -> Column:
     """Recipe ids with every excluded id removed, then every extra id appended."""
-    excl = id_list(exclusions)
-    kept = F.filter(id_list(recipe), lambda x: ~F.coalesce(F.array_contains(excl, x), F.lit(False)))
-    return F.concat(kept, id_list(extras))
+
+    def without(excluded: Column) -> Column:
+        return F.filter(id_list(recipe), lambda x: ~F.coalesce(F.array_contains(excluded, x), F.lit(False)))
+
+    # as the one element of an array, the exclusions are parsed once and not for every topping
+    return F.concat(F.flatten(F.transform(F.array(id_list(exclusions)), without)), id_list(extras))
 
 
 def standard_ingredients(pizzas: DataFrame, toppings: DataFrame) -> DataFrame:

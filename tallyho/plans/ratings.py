@@ -83,10 +83,12 @@ def run_load_validated_ratings(spark: SparkSession, tables_dir: str, out: str |
 
 
 def run_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report on valid ratings from cleaned lines and deliveries. Lines are counted, not numbered."""
+    """Load the valid ratings into a table of the report's own, with the rejected ones beside
+    it, and report from there. Order lines are counted, not numbered."""
     t = Tables(spark, tables_dir)
-    valid, _ = split_ratings(t.rating_system)
-    return delivery_report(valid, clean_delivery_rows(t.runner_orders), clean_lines(t.customer_orders))
+    folder = f"{table_root(spark)}/delivery_report-{source_tag(tables_dir)}"
+    stored = run_load_validated_ratings(spark, tables_dir, f"{folder}/ratings", f"{folder}/rejected")
+    return delivery_report(stored, clean_delivery_rows(t.runner_orders), clean_lines(t.customer_orders))
 
 
 # ---- reference SQL (DuckDB dialect) ----

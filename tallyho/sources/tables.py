@@ -42,6 +42,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "pizzas": _schema(("pizza_id", _I), ("pizza_name", _S), ("toppings", _S)),
     "pizza_toppings": _schema(("topping_id", _I), ("topping_name", _S)),
     "rating_system": _schema(("order_id", _L), ("rating", _I), ("review", _S)),
+    "rating_submissions": _schema(("order_id", _L), ("rating", _I), ("review", _S), ("received_at", _TS)),
     # video subscriptions
     "plans": _schema(("plan_id", _I), ("plan_name", _S), ("price", _MONEY)),
     "subscriptions": _schema(("customer_id", _L), ("plan_id", _I), ("start_date", _D)),
@@ -50,6 +51,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("customer_id", _L), ("region_id", _I), ("node_id", _I),
         ("start_date", _D), ("end_date", _D),
     ),
+    "regions": _schema(("region_id", _I), ("region_name", _S)),
     "customer_transactions": _schema(
         ("txn_id", _L), ("customer_id", _L), ("txn_date", _D), ("txn_type", _S), ("txn_amount", _MONEY),
     ),
@@ -57,7 +59,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Fixed-size lookup tables. Their row counts do not grow with the fact
 # tables, so they may be broadcast once a row-count check confirms the bound.
-LOOKUPS = frozenset({"menu", "pizzas", "pizza_toppings", "plans"})
+LOOKUPS = frozenset({"menu", "pizzas", "pizza_toppings", "plans", "regions"})
 
 # Largest lookup we agree to broadcast. Far above any real menu or plan list,
 # far below what would stress executor memory.

@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -126,10 +126,24 @@ def bucket_count(changes: DataFrame, note: str) -> int:
     return known
 
 
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.hash(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
+
+def stored_beside(changes: DataFrame, table: str, key: Sequence[str], buckets: int) -> DataFrame | None:
+    """Stored rows of the keys in ``changes``, read from their buckets only; None if there is no table yet."""
+    try:
+        stored = changes.sparkSession.read.schema(_with_bucket(changes.schema)).parquet(table)
+    except AnalysisException:
+        return None
+    touched = [r[0] for r in changes.select(_bucket(key, buckets)).distinct().collect()]
+    return stored.where(F.col(BUCKET_COL).isin(touched)).join(changes.select(*key).distinct(), list(key), "left_semi").select(*changes.columns)
+
+
 def merge_by_key(changes: DataFrame, table: str, key: Sequence[str], *, staging: str, buckets: int = 64,
                  batch_id: int | None = None, greatest_by: Sequence[str] = ()) -> None:
-    """Upsert ``changes`` (at most one row per key, full new values) into the
-    keyed Parquet table at ``table``.
+    """Upsert ``changes`` (all rows of each of their keys, with full new values) into
+    the keyed Parquet table at ``table``.
 
     With ``greatest_by`` a stored row stays unless the new one is greater in
     these columns, so that late rows change nothing.
@@ -150,19 +164,21 @@ def merge_by_key(changes: DataFrame, table: str, key: Sequence[str], *, staging:
     schema = changes.schema
     marker = f"{staging}.batch"
     if batch_id is None or _noted(spark, marker) != batch_id:
-        bucket = F.pmod(F.hash(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-        tagged = changes.withColumn(BUCKET_COL, bucket)
+        tagged = changes.withColumn(BUCKET_COL, _bucket(key, buckets))
         try:
             stored = spark.read.schema(_with_bucket(schema)).parquet(table)
         except AnalysisException:
             stored = None
+        # At most `buckets` small integers reach the driver.
+        touched = [r[0] for r in tagged.select(BUCKET_COL).distinct().collect()]
+        if stored is not None:
+            stored = stored.where(F.col(BUCKET_COL).isin(touched))
         if stored is not None and greatest_by:
             old, new = stored.alias("old"), tagged.alias("new")
             same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in [BUCKET_COL, *key]]
             outdone = F.struct(*[f"old.{c}" for c in greatest_by]) >= F.struct(*[f"new.{c}" for c in greatest_by])
             tagged = new.join(old, [*same, outdone], "left_anti")
-        # At most `buckets` small integers reach the driver.
-        touched = [r[0] for r in tagged.select(BUCKET_COL).distinct().collect()]
+            touched = [r[0] for r in tagged.select(BUCKET_COL).distinct().collect()]
         if not touched:
             return
         merged = tagged

@@ -25,7 +25,7 @@ def duckdb_views(tables_dir: str):
     return con
 
 
-def _norm(v, places: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -34,7 +34,7 @@ def _norm(v, places: int):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, places)
+        return f
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -43,11 +43,21 @@ def _norm(v, places: int):
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else str(type(x).__name__), x if x is not None else 0) for x in row)
+    """Sort key: exact values first, so that rows which differ by rounding only meet."""
+    exact = [None if isinstance(x, float) else x for x in row]
+    rounded = [round(x, 3) if isinstance(x, float) else None for x in row]
+    return tuple((x is None, "" if x is None else str(type(x).__name__), x if x is not None else 0) for x in (*exact, *rounded, *row))
 
 
-def normalise(rows, places: int = 6, ordered: bool = False):
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
+def _same(a, b, places: int) -> bool:
+    """Equal rows, where floating-point numbers may differ by one in the last place compared."""
+    return all(
+        abs(x - y) <= 10.0**-places if isinstance(x, float) and isinstance(y, float) else x == y for x, y in zip(a, b, strict=True)
+    )
+
+
+def normalise(rows, ordered: bool = False):
+    out = [tuple(_norm(v) for v in r) for r in rows]
     return out if ordered else sorted(out, key=_key)
 
 
@@ -59,13 +69,11 @@ def compare(df: DataFrame, con, sql: str, places: int = 6, ordered: bool = False
     duck_cols = rel.columns
     if [c.lower() for c in spark_cols] != [c.lower() for c in duck_cols]:
         problems.append(f"columns differ: spark={spark_cols} duckdb={duck_cols}")
-    got = normalise([tuple(r) for r in df.collect()], places, ordered)
-    want = normalise(rel.fetchall(), places, ordered)
+    got = normalise([tuple(r) for r in df.collect()], ordered)
+    want = normalise(rel.fetchall(), ordered)
     if len(got) != len(want):
         problems.append(f"row counts differ: spark={len(got)} duckdb={len(want)}")
-    if got != want:
-        want_set, got_set = set(want), set(got)
-        diff_g = [r for r in got if r not in want_set][:5]
-        diff_w = [r for r in want if r not in got_set][:5]
-        problems.append(f"values differ; spark-only={diff_g} duckdb-only={diff_w}")
+    unlike = [(g, w) for g, w in zip(got, want) if not _same(g, w, places)]
+    if unlike and len(got) == len(want):
+        problems.append(f"values differ; (spark, duckdb) rows: {unlike[:5]}")
     return problems

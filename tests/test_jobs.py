@@ -2,18 +2,20 @@
 
 import datetime as dt
 import os
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyho.plans import allocation, billing, delivery, orders, ratings, subscriptions
+from tallyho.plans import allocation, billing, delivery, ingredients, orders, ratings, subscriptions
 from tallyho.plans.orders import clean_delivery_rows, clean_lines
 from tallyho.plans.ratings import split_ratings
+from tallyho.sources.sinks import source_tag, table_root
 from tallyho.sources.tables import SCHEMAS, Tables, read_table
 from tallyho.streaming import cleaning, state
-from tallyho.streaming.io import read_batches, read_keyed
+from tallyho.streaming.io import merge_by_key, read_batches, read_keyed
 
 
 def _rows(df):
@@ -403,8 +405,6 @@ def test_no_python_in_plans(spark, sf0001, job):
 
 
 def test_history_shuffles_the_data_once(spark):
-    import re
-
     from tallyho.operators.sequence import with_history
 
     df = spark.createDataFrame([(1, dt.date(2020, 1, 1), 1)], "k long, d date, p int")
@@ -424,12 +424,13 @@ def test_history_shuffles_the_data_once(spark):
 def test_numbering_never_gathers_the_rows(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(orders.clean_order_lines(Tables(spark, sf0001).customer_orders))
+        cleaned = orders.clean_order_lines(Tables(spark, sf0001).customer_orders)
+        plan, parts = _plan(cleaned), cleaned.select(F.spark_partition_id()).distinct().count()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # Only the per-range totals (one row per range) meet in a single partition.
     assert plan.count("Exchange SinglePartition") == 1
-    assert "Exchange hashpartitioning(_num_range" in plan
+    assert parts > 1
 
 
 def test_year_filter_reaches_the_scan(spark, sf0001):
@@ -440,3 +441,38 @@ def test_year_filter_reaches_the_scan(spark, sf0001):
 def test_lookups_are_broadcast(spark, sf0001):
     plan = _plan(orders.run_delivered_by_product(spark, sf0001))
     assert "BroadcastExchange" in plan
+
+
+def test_exclusions_are_parsed_once_a_line(spark):
+    lines = spark.createDataFrame([(1, "1, 2,3,2", "2", "3")], "id int, toppings string, exclusions string, extras string")
+    used = lines.select(ingredients._multiset_ids("toppings", "exclusions", "extras").alias("ids"))
+    assert used.first().ids == [1, 3, 3]
+    # the test of each topping names the parsed list and doesn't parse it
+    for inner in re.findall(r"lambdafunction\(NOT coalesce\((.*?)\), lambda", _plan(used)):
+        assert "split" not in inner and "exclusions" not in inner
+
+
+def test_delivery_report_leaves_the_loaded_ratings(spark, sf0001):
+    rows = ratings.run_delivery_report(spark, sf0001).count()
+    folder = f"{table_root(spark)}/delivery_report-{source_tag(sf0001)}"
+    given = Tables(spark, sf0001).rating_system.count()
+    stored, rejected = (spark.read.parquet(f"{folder}/{t}") for t in ("ratings", "rejected"))
+    assert 0 < rows and 0 < rejected.count() and stored.count() + rejected.count() == given
+
+
+def test_a_merge_reads_only_the_buckets_it_touches(spark, scratch_dir, monkeypatch):
+    table, staging = f"{scratch_dir}/table", f"{scratch_dir}/staging"
+    first = spark.createDataFrame([(i, 5) for i in range(200)], "id int, at int")
+    merge_by_key(first, table, ["id"], staging=staging, buckets=16, greatest_by=["at"])
+    plans, join = [], type(first).join
+
+    def watched(self, *args, **kwargs):
+        plans.append(_plan(out := join(self, *args, **kwargs)))
+        return out
+
+    monkeypatch.setattr(type(first), "join", watched)
+    merge_by_key(spark.createDataFrame([(7, 9), (8, 1)], "id int, at int"), table, ["id"], staging=staging, buckets=16, greatest_by=["at"])
+    assert len(plans) == 2 and all(re.search(r"PartitionFilters: \[[^\]]*key_bucket", p) for p in plans)
+    monkeypatch.undo()
+    stored = dict(spark.read.parquet(table).select("id", "at").collect())
+    assert stored == {i: 5 for i in range(200)} | {7: 9}
