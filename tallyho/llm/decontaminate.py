@@ -59,15 +59,35 @@ def inside_word(text: str, at: int) -> bool:
     return 0 < at < len(text) and all(c.isalnum() and c < "\u2e80" for c in text[at - 1 : at + 1])
 
 
+def edit_distance(a: str, b: str) -> int:
+    """Edits between two short texts."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def whole_words_distance(item: str, budget: int, text: str, start: int) -> int:
+    """Least distance between an item and whole words of ``text`` that begin near ``start``."""
+    best = budget + 1
+    for a in range(max(0, start - budget), start + budget + 1):
+        for b in range(a + len(item) - budget, a + len(item) + budget + 1):
+            if a < b <= len(text) and not inside_word(text, a) and not inside_word(text, b):
+                best = min(best, edit_distance(item, text[a:b]))
+    return best
+
+
 class ItemIndex:
     """Benchmark items cut into pieces, searchable in one pass. Those shorter than
-    ``min_chars`` are found word for word only."""
+    ``min_chars`` must begin and end with whole words."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float, min_chars: int):
         self.min_chars = min_chars
         self.items, pieces = [], {}
         for item_id, text in items:
-            m, budget = len(text), int(len(text) * error_rate) if len(text) >= min_chars else 0
+            m, budget = len(text), int(len(text) * error_rate)
             bits: dict[str, int] = {}
             for i, c in enumerate(text):
                 bits[c] = bits.get(c, 0) | 1 << i
@@ -84,13 +104,15 @@ class ItemIndex:
         """Items found in a text, each with its least edit distance."""
         if not text or not self.items:
             return []
-        text, stretches = normal(text), {}
+        text, stretches, short = normal(text), {}, {}
         for end, where in self.automaton.iter(text):
             for k, offset in where:
                 _, item, budget, _ = self.items[k]
                 if len(item) < self.min_chars:
-                    if k not in stretches and not inside_word(text, end + 1 - len(item)) and not inside_word(text, end + 1):
-                        stretches[k] = [[end + 1 - len(item), end + 1]]
+                    if short.get(k, 1):
+                        distance = whole_words_distance(item, budget, text, end + 1 - offset)
+                        if distance <= budget:
+                            short[k] = min(distance, short.get(k, distance))
                     continue
                 a = max(0, end + 1 - offset - budget)
                 b = end + 1 - offset + len(item) + budget
@@ -99,7 +121,7 @@ class ItemIndex:
                     own[-1][1] = max(b, own[-1][1])
                 else:
                     own.append([a, b])
-        found = []
+        found = [(self.items[k][0], distance) for k, distance in short.items()]
         for k, own in stretches.items():
             item_id, item, budget, bits = self.items[k]
             parts = [text[a:b] for a, b in own]
@@ -155,8 +177,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
 
     ``benchmark`` has ``item_id`` and ``text``. An item may differ in a share of
     ``error_rate`` of its characters (0.06). Items shorter than ``min_chars``
-    characters (32), in single spaces, are found word for word only, as an edit may
-    make another text of them. NULL and blank items are left out. A NULL or empty
+    characters (32), in single spaces, must also begin and end with whole words. NULL and blank items are left out. A NULL or empty
     text holds no item. Equal items are each reported. Documents without a leak have
     no row. Repeated documents are each reported.
     """

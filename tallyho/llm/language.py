@@ -135,12 +135,23 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
     return languages, unit(sums)
 
 
-def learn_cutoffs(labelled: DataFrame, languages: list[str], sums: np.ndarray, text: str = "text", lang: str = "lang") -> dict[str, float]:
-    """Cosine below which a text isn't in a language: a tenth less than what 99 % of
-    the language's own labelled texts reach.
+#: Labelled texts of a language and length from which a cutoff is learned, at least.
+LEAST_TEXTS = 5
+
+
+def length_band(text: Column) -> Column:
+    """Texts of up to twice the length share a band."""
+    return F.floor(F.log2(F.greatest(F.length(text), F.lit(1)))).cast("int")
+
+
+def learn_cutoffs(labelled: DataFrame, languages: list[str], sums: np.ndarray, text: str = "text", lang: str = "lang") -> dict[tuple[str, int], float]:
+    """Cosine below which a text isn't in a language, by language and length band: a
+    tenth less than where the language's own labelled texts of that length end, but for odd
+    ones. That is as far below their median as four times the distance to their lower quartile.
 
     Each text is compared with the sum of the others, so that a language with few
-    texts isn't taken for a narrow one. A language with a single text has no cutoff.
+    texts isn't taken for a narrow one. There is no cutoff where fewer than
+    ``LEAST_TEXTS`` texts tell; that of the next shorter band holds there.
     """
     place = {x: i for i, x in enumerate(languages)}
 
@@ -156,8 +167,9 @@ def learn_cutoffs(labelled: DataFrame, languages: list[str], sums: np.ndarray, t
         return pd.Series(out, dtype=object)
 
     rows = labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang")).dropna()
-    lowest = rows.select("lang", fit("text", "lang").alias("fit")).groupBy("lang").agg(F.percentile_approx("fit", 0.01).alias("fit"))
-    return {r.lang: 0.9 * r.fit for r in lowest.collect() if r.fit is not None}
+    fits = rows.select("lang", length_band(F.col("text")).alias("band"), fit("text", "lang").alias("fit"))
+    lowest = fits.groupBy("lang", "band").agg(F.percentile_approx("fit", [0.25, 0.5]).alias("fit"), F.count("fit").alias("n"))
+    return {(r.lang, r.band): 0.9 * (4 * r.fit[0] - 3 * r.fit[1]) for r in lowest.where(F.col("n") >= LEAST_TEXTS).collect()}
 
 
 def identify(text: Column, languages: list[str], prototypes: np.ndarray) -> Column:
@@ -201,23 +213,35 @@ def identify_languages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return named.select(*plain.columns, F.col("_named.lang").alias("lang_pred"), F.col("_named.score").alias("score"))
 
 
-def drop_foreign(docs: DataFrame, *, least: float = 0.1, min_chars: int = 200, text: str = "text", lang: str = "lang") -> DataFrame:
+def learning_sample(docs: DataFrame, limit: int, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``text`` and ``lang`` of about ``limit`` labelled texts of each language, chosen by
+    their hash; all texts of a language with no more than that."""
+    rows = docs.select(docs[text].alias("text"), docs[lang].alias("lang")).dropna()
+    counts = rows.groupBy("lang").agg(F.count("text").alias("n")).where(F.col("n") > limit)
+    return rows.join(counts, "lang", "left").where(F.col("n").isNull() | (F.pmod(F.xxhash64("text"), "n") < limit)).select("text", "lang")
+
+
+def drop_foreign(docs: DataFrame, *, least: float = 0.1, sample: int = 10_000, text: str = "text", lang: str = "lang") -> DataFrame:
     """Drop texts without a letter, and those in none of the labelled languages.
 
-    A text of ``min_chars`` characters or more is in none of them if its cosine with
-    the nearest is below that language's cutoff (:func:`learn_cutoffs`). Where the
-    text has a label, the label counts, unless the cosine is below ``least``. Shorter
-    texts say too little to be rejected, and without any label only texts without a
-    letter are. The columns of ``docs`` stay as they are.
+    A text is in none of them if its cosine with the nearest is below that language's
+    cutoff for texts of its length (:func:`learn_cutoffs`). Where the text has a label,
+    the label counts, unless the cosine is below ``least`` too. Languages and cutoffs are
+    learned from about ``sample`` texts of each. Without any label, only texts without a
+    letter are dropped, NULL and empty ones included. The columns of ``docs`` stay as they
+    are, and an empty table gives an empty result.
     """
-    languages, sums = sum_profiles(docs, text, lang)
+    labelled = learning_sample(docs, sample, text, lang)
+    languages, sums = sum_profiles(labelled)
     if not languages:
         return docs.where(docs[text].rlike(r"\p{L}"))
-    cutoffs = learn_cutoffs(docs.where(F.length(docs[text]) >= min_chars), languages, sums, text, lang)
-    found = docs.withColumn("_named", identify(docs[text], languages, unit(sums)))
-    cutoff = F.lit(least)
-    for name, value in cutoffs.items():
-        cutoff = F.when(F.col("_named.lang") == name, max(value, least)).otherwise(cutoff)
-    cutoff = F.when(docs[lang].isNull(), cutoff).otherwise(least)
-    foreign = (F.col("_named.lang") == UNKNOWN) | (F.length(docs[text]) >= min_chars) & (F.col("_named.score") < cutoff)
-    return found.where(~foreign).drop("_named")
+    cutoffs = learn_cutoffs(labelled, languages, sums)
+    name = "named"
+    while name in docs.columns:
+        name += "_"
+    found, cutoff = docs.withColumn(name, identify(docs[text], languages, unit(sums))), F.lit(None).cast("double")
+    for (language, band), value in sorted(cutoffs.items()):  # the longest band that a text reaches counts
+        cutoff = F.when((F.col(name)["lang"] == language) & (length_band(docs[text]) >= band), value).otherwise(cutoff)
+    cutoff = F.when(docs[lang].isNull(), cutoff).otherwise(F.when(cutoff.isNotNull(), F.least(cutoff, F.lit(least))))
+    foreign = (F.col(name)["lang"] == UNKNOWN) | F.coalesce(F.col(name)["score"] < cutoff, F.lit(False))
+    return found.where(~foreign).drop(name)

@@ -166,18 +166,19 @@ def drop_repeated_lines(
     row = F.xxhash64(plain[text])
     bitmaps = repeated_line_bitmaps(
         plain.select(plain[key].cast("bigint").alias("doc"), row.alias("row"), plain[text].alias("text")), min_chars, min_docs
-    ).select(F.col("doc").alias("_doc"), F.col("row").alias("_row"), F.col("dropped").alias("_dropped"), F.col("keep").alias("keep_lines"))
+    )
 
     @F.pandas_udf("string")
     def rewritten(texts: pd.Series, keeps: pd.Series) -> pd.Series:
         return pd.Series([None if k is None else apply_bitmap(t, k) for t, k in zip(texts, keeps, strict=True)], dtype=object)
 
-    joined = plain.join(bitmaps, plain[key].cast("bigint").eqNullSafe(F.col("_doc")) & (row == F.col("_row")), "left")
-    loses = F.col("keep_lines").isNotNull()
+    joined = plain.join(bitmaps, plain[key].cast("bigint").eqNullSafe(bitmaps["doc"]) & (row == bitmaps["row"]), "left")
+    keep = bitmaps["keep"]
+    loses = keep.isNotNull()
     # texts that lose nothing are not sent to Python
-    new = F.when(loses, rewritten(F.when(loses, plain[text]), F.col("keep_lines"))).otherwise(plain[text])
+    new = F.when(loses, rewritten(F.when(loses, plain[text]), keep)).otherwise(plain[text])
     return joined.select(
         *[new.alias(c) if c == text else plain[c] for c in plain.columns],
-        F.coalesce("_dropped", F.lit(0)).cast("bigint").alias("dropped_lines"),
-        "keep_lines",
+        F.coalesce(bitmaps["dropped"], F.lit(0)).cast("bigint").alias("dropped_lines"),
+        keep.alias("keep_lines"),
     )

@@ -156,19 +156,15 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents that the mix takes, with ``mix_copies``: how often each is taken.
 
     Options as in :func:`mix_sources`. Documents without words take no part of
-    a budget; they are left out unless their source is taken whole.
+    a budget; they are left out unless their source is taken whole. Of equal rows all are
+    taken or none. An empty table gives an empty result.
     """
     key, text = options.get("key", "doc_id"), options.get("text", "text")
-    decided = (
-        mix_sources(docs, **options)
-        .groupBy(F.col("doc_id").alias("_mix_key"), F.col("hash").alias("_mix_hash"), F.col("source").alias("_mix_source"))
-        .agg(F.max("copies").alias("mix_copies"))
-        .where("mix_copies > 0")
-    )
+    decided = mix_sources(docs, **options).groupBy("doc_id", "hash", "source").agg(F.max("copies").alias("copies")).where("copies > 0")
     plain = docs.drop("mix_copies")
     same = (
-        plain[key].eqNullSafe(F.col("_mix_key"))
-        & (document_hash(plain, key, text) == F.col("_mix_hash"))
-        & plain[options.get("source", "source")].eqNullSafe(F.col("_mix_source"))
+        plain[key].eqNullSafe(decided["doc_id"])
+        & (document_hash(plain, key, text) == decided["hash"])
+        & plain[options.get("source", "source")].eqNullSafe(decided["source"])
     )
-    return plain.join(decided, same).drop("_mix_key", "_mix_hash", "_mix_source")
+    return plain.join(decided, same).select(*[plain[c] for c in plain.columns], decided["copies"].alias("mix_copies"))

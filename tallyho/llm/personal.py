@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from unicodedata import normalize
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -75,6 +76,15 @@ LOOKALIKES = str.maketrans(
     "АВЕКМНОРСТУХаеорсухіјѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧο",
     "ABEKMHOPCTYXaeopcyxijsdqwABEZHIKMNOPTYXo",
 )
+# Latin letters beside ASCII.
+LOOKALIKES |= str.maketrans("ɑɡıȷſ", "agijs")
+# Mathematical, circled and other styled letters and digits that stand for a single ASCII one.
+LOOKALIKES |= {
+    c: plain
+    for block in (range(0x2070, 0x20A0), range(0x2100, 0x2150), range(0x2460, 0x2500), range(0x1D400, 0x1D800), range(0x1FBF0, 0x1FBFA))
+    for c in block
+    if len(plain := normalize("NFKC", chr(c))) == 1 and plain.isascii() and plain.isalnum()
+}
 # Full-width forms stand at a fixed distance from ASCII.
 LOOKALIKES |= {c + 0xFEE0: c for c in range(0x21, 0x7F)}
 # Dashes, spaces and full stops of other kinds.
@@ -84,22 +94,36 @@ LOOKALIKES |= dict.fromkeys([0x3002, 0xFF61, 0x2024], ".")
 # Digits of other scripts: Arabic-Indic, its eastern form, and Devanagari.
 LOOKALIKES |= {zero + d: str(d) for zero in (0x660, 0x6F0, 0x966) for d in range(10)}
 
-DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = rf"(?:{'|'.join(DIGITS)})"
-_DOT = r"(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\ dot\ )"
-# "at" alone is an ordinary word: it only counts before a spelled-out host with one of these endings.
-_ENDING = r"(?:com|org|net|edu|gov|info|biz|io|eu|uk|de|fr|es)"
+# Digits in English, French, German and Spanish, in order from 0.
+NUMBER_WORDS = (
+    "zero one two three four five six seven eight nine",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+DIGITS = {word: str(d) for words in NUMBER_WORDS for d, word in enumerate(words.split())}
+_DIGIT = rf"(?:{'|'.join(sorted(DIGITS, key=len, reverse=True))})"
+# "at", "dot" and their translations. Some are ordinary words: alone they only count
+# within a spelled-out host with one of these endings, or between digits.
+_ENDING = r"(?:com|org|net|edu|gov|info|biz|io|eu|uk|de|fr|es|at|ch|be|mx|ar)"
+_POINT = r"(?:point|punkt|punto)"
+_DOT = (
+    rf"(?:\s*[\[({{<]\s*(?:dot|{_POINT})\s*[\])}}>]\s*|\ dot\ "
+    rf"|\ {_POINT}\ (?=(?:[a-z0-9-]+\ {_POINT}\ ){{0,4}}{_ENDING}\b)|(?<=[0-9])\ {_POINT}\ (?=[0-9]))"
+)
+_AT = r"(?:at|ät|arobase|arroba|klammeraffe)"
 DISGUISE = re.compile(
     rf"""(?P<gap>[\u00ad\u200b-\u200d\u2060\ufeff]+)
-    | (?P<plus>\bplus\ (?={_DIGIT}\b|[0-9]))
+    | (?P<plus>\b(?:plus|más)\ (?={_DIGIT}\b|[0-9]))
     | (?P<digits>\b{_DIGIT}(?:[\ -]{{1,2}}{_DIGIT}){{2,}}\b)
-    | (?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|\ at\ (?=[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*?{_DOT}{_ENDING}\b))
+    | (?P<at>\s*[\[({{<]\s*{_AT}\s*[\])}}>]\s*|\ {_AT}\ (?=[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*?{_DOT}{_ENDING}\b))
     | (?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))""",
     re.VERBOSE | re.IGNORECASE | re.ASCII,
 )
 #: Any of these comes with a disguise that DISGUISE rewrites.
 HINT = re.compile(
-    rf"[\u00ad\u200b-\u200d\u2060\ufeff]|[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\ dot\ |\bplus\ |\b{_DIGIT}[\ -]{{1,2}}{_DIGIT}\b", re.IGNORECASE | re.ASCII
+    rf"[\u00ad\u200b-\u200d\u2060\ufeff]|[\[({{<]\s*(?:{_AT}|dot|{_POINT})\s*[\])}}>]|\ (?:dot|{_POINT})\ |\b(?:plus|más)\ |\b{_DIGIT}[\ -]{{1,2}}{_DIGIT}\b",
+    re.IGNORECASE | re.ASCII,
 )
 WORD = re.compile(_DIGIT, re.IGNORECASE)
 OUTPUT = {"gap": "", "plus": "+", "at": "@", "dot": "."}

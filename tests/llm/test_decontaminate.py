@@ -46,13 +46,27 @@ def test_odd_rows_and_empty_tables(spark):
     assert d.find_leaks(docs.limit(0), items).count() == 0
 
 
-def test_short_items_are_found_word_for_word():
+def test_short_items_are_found_as_whole_words():
     index = d.ItemIndex([(1, "who wrote emma?"), (2, "art of war"), (3, "最长的河"), (4, "how many legs has a spider")], 0.06, 32)
     for text, found in {
         "Q: Who  wrote\nEmma? A: Austen": [1], "who wrote emmas?": [], "the start of war": [], "part of war, art of war": [2], "art of warfare": [],
-        "世界上最长的河是": [3], "How many legs has a spider": [4], "how many leg has a spider": [],
+        "世界上最长的河是": [3], "How many legs has a spider": [4], "how many leg has a piper": [],
     }.items():
         assert index.find(text) == [(k, 0) for k in found], text
+    assert index.find("so how many leg has a spider?") == index.find("how many legs has a spidr") == index.find("how many legs has a xspider") == [(4, 1)]
+
+
+def test_short_items_match_a_plain_version():
+    r = random.Random(6)
+    for _ in range(300):
+        item = " ".join("".join(r.choices("ab", k=r.randint(1, 6))) for _ in range(5))[:31].strip()
+        text = [*r.choices("ab ", k=9), " ", *item, " ", *r.choices("ab ", k=9)]
+        for _ in range(r.randint(0, 2)):
+            text[r.randrange(len(text))] = r.choice(["", "b", " "])
+        text, budget = d.normal("".join(text)), int(len(item) * 0.06)
+        cuts = [i for i in range(len(text) + 1) if not d.inside_word(text, i)]
+        best = min((d.edit_distance(item, text[a:b]) for a in cuts for b in cuts if a < b and abs(b - a - len(item)) <= budget), default=99)
+        assert d.ItemIndex([(1, item)], 0.06, 32).find(text) == ([(1, best)] if best <= budget else []), (item, text)
 
 
 def test_a_large_benchmark_is_searched_part_by_part(spark, monkeypatch):

@@ -70,3 +70,25 @@ def test_without_labels_only_texts_without_letters_are_dropped(spark):
     assert {x.doc_id for x in la.drop_foreign(spark.createDataFrame(rows, DOCS)).collect()} == {1, 2}
     held = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 5 == 0)
     assert la.drop_foreign(spark.createDataFrame([(held, "the only labelled text", "aa")], DOCS)).count() == 1
+
+
+def test_short_foreign_texts_are_dropped_too(spark):
+    r = random.Random(10)
+    rows = [(i, text(r.choice(["aa", "bb"]), r.choice([12, 30, 90]), r)) for i in range(400)]
+    labelled = [(i, t, None if i % 5 == 0 else "aa" if set(t) <= set("".join(SYLLABLES["aa"]) + " ") else "bb") for i, t in rows]
+    other = ["mlo", "dwy", "pfa", "xub", "gju"]  # a made-up language in the same alphabet
+    foreign = [(1000 + i, " ".join("".join(r.choices(other, k=3)) for _ in range(12)), None) for i in range(40)]
+    kept = {x.doc_id for x in la.drop_foreign(spark.createDataFrame(labelled + foreign, DOCS).selectExpr("*", "1 as named")).collect()}
+    assert not kept & {i for i, _, _ in foreign} and len(kept) >= 395
+
+
+def test_the_nearest_prototype_names_a_text(spark):
+    r = random.Random(11)
+    docs = [(i, text(x := r.choice(list(SYLLABLES)), r.randint(1, 30), r), x) for i in range(150)]
+    kept = [d for d in docs if zlib.crc32(str(d[0]).encode()) % 5]
+    names = sorted({x for _, _, x in kept})
+    sums = [sum(v / np.linalg.norm(v) for v in (la.profiles([t])[0].astype(float) for _, t, lang in kept if lang == name)) for name in names]
+    for row in la.identify_languages(spark.createDataFrame(docs, DOCS)).collect():
+        v = la.profiles([row.text])[0].astype(float)
+        cosines = [float(v @ p / np.linalg.norm(v) / np.linalg.norm(p)) for p in sums]
+        assert row.lang_pred == names[int(np.argmax(cosines))] and abs(row.score - min(1, max(0, *cosines))) < 1e-4

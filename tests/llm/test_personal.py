@@ -84,3 +84,17 @@ def test_column_and_odd_rows(spark):
     out = {r.doc_id: [tuple(s) for s in r.identifiers] for r in personal.with_identifiers(docs).collect()}
     assert out == {1: [("email", 0, 6, False)], None: [], 3: []}
     assert personal.with_identifiers(docs.limit(0)).count() == 0
+
+
+def test_disguises_in_other_languages_map_back_to_their_source():
+    cases = {
+        "email": ["jane arobase exemple point fr", "jane [arroba] correo [punto] ejemplo [punto] es", "jane (ät) beispiel punkt de", "jane arroba correo punto ejemplo punto com",
+                  "𝐣𝐚𝐧𝐞@example.com", "jane@𝚎𝚡𝚊𝚖𝚙𝚕𝚎.com"],
+        "phone": ["plus quatre neuf un deux trois sept huit zéro zéro", "plus vier neun eins zwei drei fünf sechs sieben null null", "más tres cuatro uno dos tres siete ocho nueve cero"],
+        "ip": ["10 punkt 20 punkt 30 punkt 40", "𝟏𝟎.𝟐.𝟑.𝟒"],
+    }
+    for kind, texts in cases.items():
+        for text in texts:
+            assert personal.find_identifiers(f"Ça va: {text}, ok") == [(kind, 7, 7 + len(text), True)], text
+    for text in ("Le point est un deux trois", "jane@host point final", "Der Punkt am Ende", "what is the point at issue"):
+        assert personal.find_identifiers(text) == [], text
