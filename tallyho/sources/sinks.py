@@ -40,3 +40,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     and return the stored table read back (a fresh scan with no lineage)."""
     df.write.mode("overwrite").format("parquet").save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
