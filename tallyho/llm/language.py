@@ -217,8 +217,11 @@ def learning_sample(docs: DataFrame, limit: int, text: str = "text", lang: str =
     """``text`` and ``lang`` of about ``limit`` labelled texts of each language, chosen by
     their hash; all texts of a language with no more than that."""
     rows = docs.select(docs[text].alias("text"), docs[lang].alias("lang")).dropna()
-    counts = rows.groupBy("lang").agg(F.count("text").alias("n")).where(F.col("n") > limit)
-    return rows.join(counts, "lang", "left").where(F.col("n").isNull() | (F.pmod(F.xxhash64("text"), "n") < limit)).select("text", "lang")
+    chosen = F.lit(True)
+    # a row per language, as its prototype is gathered too
+    for r in rows.groupBy("lang").agg(F.count("text").alias("n")).where(F.col("n") > limit).collect():
+        chosen = F.when(F.col("lang") == r.lang, F.pmod(F.xxhash64("text"), F.lit(r.n)) < limit).otherwise(chosen)
+    return rows.where(chosen)
 
 
 def drop_foreign(docs: DataFrame, *, least: float = 0.1, sample: int = 10_000, text: str = "text", lang: str = "lang") -> DataFrame:
