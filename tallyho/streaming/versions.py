@@ -47,11 +47,13 @@ PICKUP_SCHEMA = T.StructType([
 
 
 def combine_each_batch(rows: DataFrame, key: str, schema: T.StructType, combine: Callable[[DataFrame], DataFrame],
-                       table: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+                       table: str, checkpoint: str, trigger: dict,
+                       summarise: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Keep ``table`` equal to ``combine(all rows so far)``.
 
     ``combine`` takes rows of whole keys, new and stored ones together, and returns the
-    columns of ``schema``; it must accept its own results as input.
+    columns of ``schema``; it must accept its own results as input. Where it can't read the
+    stream's own rows, ``summarise`` first brings a batch into its form.
     """
     require_progress(rows.sparkSession, table, checkpoint)
     # these files belong to the progress, so a new checkpoint never meets an old batch number
@@ -64,7 +66,7 @@ def combine_each_batch(rows: DataFrame, key: str, schema: T.StructType, combine:
             df.write.mode("overwrite").parquet(f"{merge_dir}/{name}")
             return spark.read.schema(df.schema).parquet(f"{merge_dir}/{name}")
 
-        new = stored(combine(batch), "new")
+        new = stored((summarise or combine)(batch), "new")
         buckets = bucket_count(new, f"{merge_dir}/buckets")
         old = stored_beside(new, table, [key], buckets)
         whole = new if old is None else stored(combine(old.unionByName(new)), "whole")
