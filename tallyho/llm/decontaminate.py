@@ -4,7 +4,7 @@ An item may differ from a passage in a share of its characters: its error
 budget. Cut into one piece more than that budget, at least one piece must
 appear unchanged. One automaton finds the pieces of all items in a single pass
 over a text, and only the stretch around a hit is compared with the item, by
-Myers' bit-parallel edit distance. Short items must appear unchanged, as whole words.
+Myers' bit-parallel edit distance. Short items must begin and end with whole words.
 """
 
 from __future__ import annotations
@@ -177,9 +177,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
 
     ``benchmark`` has ``item_id`` and ``text``. An item may differ in a share of
     ``error_rate`` of its characters (0.06). Items shorter than ``min_chars``
-    characters (32), in single spaces, must also begin and end with whole words. NULL and blank items are left out. A NULL or empty
-    text holds no item. Equal items are each reported. Documents without a leak have
-    no row. Repeated documents are each reported.
+    characters (32), in single spaces, must also begin and end with whole words.
+    NULL and blank items are left out. A NULL or empty text holds no item. Equal
+    items are each reported. Documents without a leak have no row. Repeated
+    documents are each reported.
     """
     stored = []
     for search, several in _searches(benchmark, **options):
@@ -201,4 +202,5 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
         checkpoint_root(docs.sparkSession)
         leaking = docs.where(F.size(search(docs["text"])) > 0)
         stored.append(leaking.select(F.sha2("text", 256).alias("_leaking")).distinct().checkpoint())
-    return docs.join(reduce(DataFrame.union, stored), F.sha2(docs["text"], 256) == F.col("_leaking"), "left_anti")
+    found = reduce(DataFrame.union, stored)
+    return docs.join(found, F.sha2(docs["text"], 256) == found["_leaking"], "left_anti")

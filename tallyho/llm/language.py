@@ -199,6 +199,14 @@ def held_out(key: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds == 0, F.lit(False))
 
 
+def unused_name(docs: DataFrame) -> str:
+    """A name for the predictions that no column of ``docs`` has."""
+    name = "named"
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def identify_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Learn from the labelled documents that aren't held out, and name the
     language of every document from its text alone.
@@ -207,10 +215,11 @@ def identify_languages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     names are replaced. Odd texts as in :func:`identify`. A NULL key isn't held
     out. An empty table gives an empty result.
     """
-    plain = docs.drop("held_out", "lang_pred", "score", "_named").withColumn("held_out", held_out(docs[key]))
+    plain = docs.drop("held_out", "lang_pred", "score").withColumn("held_out", held_out(docs[key]))
     languages, prototypes = learn_prototypes(plain.where("not held_out"), text, lang)
-    named = plain.withColumn("_named", identify(plain[text], languages, prototypes))
-    return named.select(*plain.columns, F.col("_named.lang").alias("lang_pred"), F.col("_named.score").alias("score"))
+    name = unused_name(plain)
+    named = plain.withColumn(name, identify(plain[text], languages, prototypes))
+    return named.select(*plain.columns, F.col(name)["lang"].alias("lang_pred"), F.col(name)["score"].alias("score"))
 
 
 def learning_sample(docs: DataFrame, limit: int, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -238,10 +247,7 @@ def drop_foreign(docs: DataFrame, *, least: float = 0.1, sample: int = 10_000, t
     languages, sums = sum_profiles(labelled)
     if not languages:
         return docs.where(docs[text].rlike(r"\p{L}"))
-    cutoffs = learn_cutoffs(labelled, languages, sums)
-    name = "named"
-    while name in docs.columns:
-        name += "_"
+    cutoffs, name = learn_cutoffs(labelled, languages, sums), unused_name(docs)
     found, cutoff = docs.withColumn(name, identify(docs[text], languages, unit(sums))), F.lit(None).cast("double")
     for (language, band), value in sorted(cutoffs.items()):  # the longest band that a text reaches counts
         cutoff = F.when((F.col(name)["lang"] == language) & (length_band(docs[text]) >= band), value).otherwise(cutoff)

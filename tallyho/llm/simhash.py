@@ -170,5 +170,5 @@ def keep_one_per_group(
     least = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest"))
     first = _linked(prints, least, radius).groupBy("group").agg(F.min("least").alias("least"))
     first = first.select(F.col("least.doc_id").alias("_first"), F.col("least.digest").alias("_digest"))
-    same = docs[key].eqNullSafe(F.col("_first")) & (F.xxhash64(docs[text]) == F.col("_digest"))
+    same = docs[key].eqNullSafe(first["_first"]) & (F.xxhash64(docs[text]) == first["_digest"])
     return docs.join(first, same, "left_semi").dropDuplicates([key, text])

@@ -82,4 +82,6 @@ def test_a_large_benchmark_is_searched_part_by_part(spark, monkeypatch):
     # all parts were searched and released before the result is read
     assert len(sizes) == 4 and sum(sizes) == 40
     assert sorted(found.collect()) == whole and len(whole) == 20
-    assert {r.doc_id for r in d.drop_leaking(docs, items, **options).collect()} == set(range(100, 140, 2))
+    clean = d.drop_leaking(docs.selectExpr("*", "1 as _leaking"), items, **options)
+    assert clean.columns == ["doc_id", "text", "_leaking"]
+    assert {r.doc_id for r in clean.collect()} == set(range(100, 140, 2))

@@ -16,9 +16,9 @@ def test_held_out_accuracy_and_rejection(spark):
     r = random.Random(7)
     docs = [(i, text(lang := r.choice(list(SYLLABLES)), r.randint(8, 200), r), lang) for i in range(400)]
     odd = [(1000, None, "aa"), (1001, "123 !!", "aa"), (None, text("bb", 30, r), None), (1003, "ΩΨΦ " * 80, None), (1004, text("aa", 30, r), None)]
-    df = spark.createDataFrame(docs + odd, DOCS).selectExpr("*", "1 as score", "2 as i")
+    df = spark.createDataFrame(docs + odd, DOCS).selectExpr("*", "1 as score", "2 as i", "3 as _named", "4 as named")
     out = la.identify_languages(df)
-    assert out.columns == ["doc_id", "text", "lang", "i", "held_out", "lang_pred", "score"]
+    assert out.columns == ["doc_id", "text", "lang", "i", "_named", "named", "held_out", "lang_pred", "score"]
     got = {x.doc_id: x for x in out.collect()}
     assert len(got) == 405
     for d, x in got.items():

@@ -86,5 +86,6 @@ def test_one_document_stays_of_groups_without_ids_and_with_shared_ids(spark):
     a, b, c = ("".join(f"{w}{i} " for i in range(60)) for w in ("red", "sea", "oak"))
     # a text in upper case has the same words, so it is a near copy
     rows = [(None, a), (None, a.upper()), (None, b), (2, b.upper()), (3, c), (3, c.upper()), (3, c)]
-    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as _first", "2 as _digest")
+    kept = simhash.keep_one_per_group(docs).collect()
     assert sorted((str(x.doc_id), x.text.lower()) for x in kept) == [("2", b), ("3", c), ("None", a)]
