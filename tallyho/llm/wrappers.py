@@ -59,8 +59,8 @@ ARTICLE, WHOLE = ("article", "main"), frozenset(("html", "body", "article", "mai
 CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 #: Deeper elements count as part of the one around them.
 DEPTH = 60
-#: Pages that a host's wrapper is learned from, about. All pages are read with it.
-SAMPLE_PAGES = 300
+#: Elements in a row that a wrapper tells apart by their order, at most.
+MOST_IN_ORDER = 100
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
@@ -255,7 +255,17 @@ def align(a: list, b: list, one_page: bool = False) -> list:
             out += map(optionally, y[:j])
             y = y[j:]
     out += map(optionally, x or y)
-    return [a[0], quantifier, out]
+    return [a[0], quantifier, out if len(out) <= MOST_IN_ORDER else gather(out, one_page)]
+
+
+def gather(nodes: list[list], one_page: bool) -> list[list]:
+    """One repeated group for each kind of element, wherever it stood, so that a wrapper
+    doesn't grow with the number of pages. All that was counted stays counted."""
+    groups: dict[str, list] = {}
+    for node in nodes:
+        known = groups.get(node[0])
+        groups[node[0]] = [node[0], "*", *align(known, node, one_page)[2:]] if known else node
+    return list(groups.values())
 
 
 def optionally(node: list) -> list:
@@ -349,15 +359,13 @@ HOSTS = 2_000
 GROUPS = 32
 #: Characters of learned places that may be broadcast; more are joined by shuffle.
 BROADCAST_CHARS = 32_000_000
-#: Large hosts whose page counts may be broadcast.
-BROADCAST_HOSTS = 200_000
 
 
 def learn_places(pages: DataFrame) -> DataFrame:
     """``host`` and ``places`` (JSON) of every host; ``pages`` has ``host`` and ``html``.
 
-    Of a host with more than ``SAMPLE_PAGES`` pages about so many are learned from,
-    chosen by their hash, so that its wrapper doesn't grow with the number of pages.
+    Every page is learned from. Each task aligns its own pages of a host, so what is
+    shuffled grows with the number of hosts and tasks only.
     """
 
     def fold_pages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -384,12 +392,7 @@ def learn_places(pages: DataFrame) -> DataFrame:
         return pd.DataFrame({"host": df["host"][:1], "places": [json.dumps(article_places(joined(df)))]}, dtype=object)
 
     wrappers = "host string, wrapper string"
-    given = pages.select("host", "html", F.xxhash64("html").alias("hash")).where("html is not null")
-    large = given.groupBy("host").agg(F.count("hash").alias("n"), F.min("hash").alias("least")).where(F.col("n") > SAMPLE_PAGES).checkpoint()
-    if large.count() <= BROADCAST_HOSTS:
-        large = F.broadcast(large)
-    chosen = F.col("n").isNull() | (F.pmod("hash", "n") < SAMPLE_PAGES) | (F.col("hash") == F.col("least"))
-    parts = given.join(large, "host", "left").where(chosen).select("host", "html").mapInPandas(fold_pages, wrappers)
+    parts = pages.select("host", "html").where("html is not null").mapInPandas(fold_pages, wrappers)
     some = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(GROUPS)).alias("group")).applyInPandas(join_some, wrappers)
     return some.groupBy("host").applyInPandas(join_all, "host string, places string")
 

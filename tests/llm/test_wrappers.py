@@ -121,7 +121,7 @@ def test_a_teaser_in_an_article_is_not_the_page():
 
 
 def test_a_large_host_is_learned_from_some_of_its_pages(spark, monkeypatch):
-    monkeypatch.setattr(w, "SAMPLE_PAGES", 10)
+    monkeypatch.setattr(w, "MOST_IN_ORDER", 10)
     tags = "section div ul ol dl table blockquote figure".split()
     rows = []
     for i in range(400):  # every page has elements of its own
@@ -130,3 +130,21 @@ def test_a_large_host_is_learned_from_some_of_its_pages(spark, monkeypatch):
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 as _places", "2 as hash", "3 as n", "4 as _host").repartition(6)
     got = {r.page_id: r.main_text for r in w.main_text(pages).collect()}
     assert got == {i: " ".join([f"T{i}", *(f"Piece {k} of {i}" for k in range(4))]) for i in range(400)}
+
+
+def test_what_few_pages_of_a_large_host_have_is_learned_too(spark):
+    intro = {i: f"<section><p>Introduction {i}</p></section>" for i in (70, 1234)}
+    body = "A sentence. " * 5
+    rows = [(i, "http://x.example/", f"<body><ul><li><a href=/>Start</a></ul>{intro.get(i, '')}<div><h1>Title {i}</h1><p>{body}</p></div>") for i in range(3000)]
+    got = {r.page_id: r.main_text for r in w.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Introduction {i} " * (i in intro) + f"Title {i} {body.strip()}" for i in range(3000)}
+
+
+def test_a_wrapper_does_not_grow_with_the_number_of_pages():
+    tags, sizes, whole = "section div ul ol dl table blockquote figure".split(), [], None
+    for i in range(1200):
+        inner = "".join(f"<{tags[i * k % 8]}><p>Piece {k} of {i}</p></{tags[i * k % 8]}>" for k in range(i % 30))
+        page = w.page_wrapper(f"<body><article><h1>T{i}</h1>{inner}</article>")
+        whole = w.align(whole, page) if whole else page
+        sizes.append(len(w.expression(whole)))
+    assert max(sizes[600:]) <= 1.1 * max(sizes[:600]) < 10_000
