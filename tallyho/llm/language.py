@@ -222,32 +222,20 @@ def identify_languages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return named.select(*plain.columns, F.col(name)["lang"].alias("lang_pred"), F.col(name)["score"].alias("score"))
 
 
-def learning_sample(docs: DataFrame, limit: int, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``text`` and ``lang`` of about ``limit`` labelled texts of each language, chosen by
-    their hash; all texts of a language with no more than that."""
-    rows = docs.select(docs[text].alias("text"), docs[lang].alias("lang")).dropna()
-    chosen = F.lit(True)
-    # a row per language, as its prototype is gathered too
-    for r in rows.groupBy("lang").agg(F.count("text").alias("n")).where(F.col("n") > limit).collect():
-        chosen = F.when(F.col("lang") == r.lang, F.pmod(F.xxhash64("text"), F.lit(r.n)) < limit).otherwise(chosen)
-    return rows.where(chosen)
-
-
-def drop_foreign(docs: DataFrame, *, least: float = 0.1, sample: int = 10_000, text: str = "text", lang: str = "lang") -> DataFrame:
+def drop_foreign(docs: DataFrame, *, least: float = 0.1, text: str = "text", lang: str = "lang") -> DataFrame:
     """Drop texts without a letter, and those in none of the labelled languages.
 
     A text is in none of them if its cosine with the nearest is below that language's
     cutoff for texts of its length (:func:`learn_cutoffs`). Where the text has a label,
     the label counts, unless the cosine is below ``least`` too. Languages and cutoffs are
-    learned from about ``sample`` texts of each. Without any label, only texts without a
-    letter are dropped, NULL and empty ones included. The columns of ``docs`` stay as they
-    are, and an empty table gives an empty result.
+    learned from all labelled texts. Without any label, only texts without a letter are
+    dropped, NULL and empty ones included. The columns of ``docs`` stay as they are, and an
+    empty table gives an empty result.
     """
-    labelled = learning_sample(docs, sample, text, lang)
-    languages, sums = sum_profiles(labelled)
+    languages, sums = sum_profiles(docs, text, lang)
     if not languages:
         return docs.where(docs[text].rlike(r"\p{L}"))
-    cutoffs, name = learn_cutoffs(labelled, languages, sums), unused_name(docs)
+    cutoffs, name = learn_cutoffs(docs, languages, sums, text, lang), unused_name(docs)
     found, cutoff = docs.withColumn(name, identify(docs[text], languages, unit(sums))), F.lit(None).cast("double")
     for (language, band), value in sorted(cutoffs.items()):  # the longest band that a text reaches counts
         cutoff = F.when((F.col(name)["lang"] == language) & (length_band(docs[text]) >= band), value).otherwise(cutoff)

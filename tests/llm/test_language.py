@@ -92,3 +92,12 @@ def test_the_nearest_prototype_names_a_text(spark):
         v = la.profiles([row.text])[0].astype(float)
         cosines = [float(v @ p / np.linalg.norm(v) / np.linalg.norm(p)) for p in sums]
         assert row.lang_pred == names[int(np.argmax(cosines))] and abs(row.score - min(1, max(0, *cosines))) < 1e-4
+
+
+def test_cutoffs_are_learned_from_every_labelled_text(spark, monkeypatch):
+    learned, learn = [], la.learn_cutoffs
+    monkeypatch.setattr(la, "learn_cutoffs", lambda docs, languages, sums, *names: learned.append(sums) or learn(docs, languages, sums, *names))
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat('the same letters ', id) as text", "'aa' as lang")
+    assert la.drop_foreign(docs).count() == 12_000
+    # each text adds a vector of length 1, and all point the same way
+    assert abs(np.linalg.norm(learned[0]) - 12_000) < 1
