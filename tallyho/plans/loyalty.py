@@ -6,7 +6,7 @@ match exactly as stored. Sales whose product is NULL or not on the menu count
 for nothing wherever a price or a name is needed.
 
 Scale notes. ``menu`` is a fixed lookup and is broadcast after a row-count
-check. Member analyses first collapse sales to one row per
+check. Most member analyses first collapse sales to one row per
 ``(customer, day, product)`` with a copy count: that partial aggregate caps
 what a single very busy customer can send through the member join at
 (days x products) rows, however many sales they have.
@@ -29,6 +29,10 @@ POINTS_RATE = 10
 BONUS_MULTIPLIER = 2
 PROMO_START = dt.date(2021, 1, 1)
 PROMO_END = dt.date(2021, 1, 31)
+#: Sales that a task of the member summary holds, about.
+SALES_PER_TASK = 1_250_000
+#: Tasks that share the sales of one customer and day.
+DAY_PARTS = 16
 
 
 def _priced(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -159,27 +163,57 @@ def promo_points_seven_days(sales: DataFrame, members: DataFrame, menu: DataFram
     return promo_points(sales, members, menu, promo_days=7, **kw)
 
 
+def _daily_spend(sales: DataFrame, menu: DataFrame, bonus_product: str, tasks: int) -> DataFrame:
+    """Per customer and day: ``spent``, and ``bonus`` for what went to the bonus dish.
+
+    Most customers buy little on a day, so summing before the shuffle would hold
+    nearly all of a file's sales in memory. They are dealt to ``tasks`` tasks first, a
+    busy customer's day to several.
+    """
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(DAY_PARTS)).alias("part")
+    known = sales.where("customer_id is not null").select("customer_id", "order_date", "product_id", part)
+    dealt = known.repartition(tasks, "customer_id", "order_date", "part")
+    priced = dealt.join(menu.select("product_id", "product_name", "price"), "product_id", "left")
+    parts = priced.groupBy("customer_id", "order_date", "part").agg(
+        F.sum("price").alias("spent"),
+        F.sum(F.when(F.col("product_name") == F.lit(bonus_product), F.col("price"))).alias("bonus"),
+    )
+    return parts.repartition(tasks, "customer_id").groupBy("customer_id", "order_date").agg(
+        F.sum("spent").alias("spent"), F.coalesce(F.sum("bonus"), F.lit(0)).alias("bonus"),
+    )
+
+
 def loyalty_member_summary(
     sales: DataFrame, menu: DataFrame, members: DataFrame,
     period: tuple[dt.date, dt.date] = (PROMO_START, PROMO_END), promo_days: int = 8,
     bonus_product: str = BONUS_PRODUCT, rate: int = POINTS_RATE, multiplier: int = BONUS_MULTIPLIER,
 ) -> DataFrame:
     """One row per member: total spend, visit days, spend before joining and
-    promotion points, all in one pass over the member's collapsed sales."""
+    promotion points, from the member's spend per day. The number of tasks follows
+    the number of sales, so that each holds about ``SALES_PER_TASK``."""
     start, end = period
-    ms = _member_sales(sales, members).join(menu.select("product_id", "product_name", "price"), "product_id", "left")
-    price = F.col("price") * F.col("copies")
+    tasks = sales.count() // SALES_PER_TASK + 1
+    members = members.select("customer_id", "join_date").repartition(tasks, "customer_id")
+    days = _daily_spend(sales, menu, bonus_product, tasks).join(collapse_copies(members), "customer_id")
     window = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", promo_days - 1))
     in_period = F.col("order_date").between(F.lit(start), F.lit(end))
-    pts = _points("price", "product_name", window, bonus_product, rate, multiplier) * F.col("copies")
-    per_member = ms.groupBy("customer_id").agg(
-        F.sum(price).alias("total_spent"),
-        F.count_distinct("order_date").alias("visit_days"),
-        F.sum(F.when(F.col("order_date") < F.col("join_date"), price)).alias("spent_before"),
-        F.sum(F.when(in_period, pts)).alias("promo_points"),
+    doubled = F.when(window, F.col("spent")).otherwise(F.col("bonus"))
+    pts = (F.col("spent") + doubled * F.lit(multiplier - 1)) * F.lit(rate)
+    # a member registered twice has one row here, so days are distinct without another pass
+    per_date = days.groupBy("customer_id", "join_date", "copies").agg(
+        F.sum("spent").alias("spent"),
+        F.count("order_date").alias("days"),
+        F.sum(F.when(F.col("order_date") < F.col("join_date"), F.col("spent"))).alias("before"),
+        F.sum(F.when(in_period, pts)).alias("points"),
+    )
+    per_member = per_date.groupBy("customer_id").agg(
+        F.sum(F.col("spent") * F.col("copies")).alias("total_spent"),
+        F.max("days").alias("visit_days"),
+        F.sum(F.col("before") * F.col("copies")).alias("spent_before"),
+        F.sum(F.col("points") * F.col("copies")).alias("promo_points"),
     )
     zero = F.lit(0).cast("double")
-    return members.select("customer_id", "join_date").join(per_member, "customer_id", "left").select(
+    return members.join(per_member, "customer_id", "left").select(
         "customer_id", "join_date",
         F.coalesce(F.col("total_spent").cast("double"), zero).alias("total_spent"),
         F.coalesce(F.col("visit_days"), F.lit(0).cast("bigint")).alias("visit_days"),

@@ -125,6 +125,21 @@ def test_loyalty_matching_is_exact(spark):
     assert summary == {"LC01": (35.0, 2, 20.0, 700.0), "LC03": (0.0, 0, 0.0, 0.0)}
 
 
+
+def test_member_summary_uses_more_tasks_for_more_sales(spark, monkeypatch):
+    monkeypatch.setattr(loyalty, "SALES_PER_TASK", 20)
+    # Made-up sales: one customer buys the same dish 90 times on a day, and is registered twice.
+    sales = _df(spark, "dish_sales", [("LC01", dt.date(2021, 1, 5), 1)] * 90 + [("LC01", None, 2), ("LC02", dt.date(2021, 1, 9), 2)])
+    menu = _df(spark, "menu", [(1, "sushi", Decimal("10.00")), (2, "curry", Decimal("15.00"))])
+    members = _df(spark, "members", [("LC01", dt.date(2021, 1, 6))] * 2 + [("LC02", dt.date(2021, 1, 2)), (None, None)])
+    summary = loyalty.loyalty_member_summary(sales, menu, members)
+    assert "hashpartitioning(customer_id" in (plan := summary._jdf.queryExecution().executedPlan().toString())
+    assert ", 5), REPARTITION_BY_NUM" in plan
+    rows = sorted((tuple(r) for r in summary.collect()), key=str)
+    twice = ("LC01", dt.date(2021, 1, 6), 1830.0, 1, 1800.0, 36000.0)
+    assert rows == [twice, twice, ("LC02", dt.date(2021, 1, 2), 15.0, 1, 0.0, 300.0), (None, None, 0.0, 0, 0.0, 0.0)]
+
+
 def test_runner_signup_weeks(spark):
     from tallyho.plans import delivery
 
