@@ -17,6 +17,10 @@ per plan per customer-day, payments at most one per plan row per month, and
 node spells a handful per customer-month. A caller with denser histories
 passes a finer ``bucket`` (a day, an hour).
 
+Most tables have few long histories or none. ``long_keys`` finds them, and then
+only these are cut into buckets: every other key is one plain window, and the
+edge summary covers the long histories alone.
+
 Plan shape: one exchange of the data on ``(key, bucket)`` for the window,
 one partial aggregate of bucket edges, a small window over the edges, and a
 join that re-uses the window's partitioning on the large side. Next values,
@@ -32,6 +36,11 @@ from pyspark.sql import functions as F
 
 _BUCKET = "_seq_bucket"
 
+#: Rows that one task sorts with ease, whatever the table.
+LONG_HISTORY = 10_000
+#: Most keys that are cut into buckets. Every other key then has less than a thousandth of all rows.
+MOST_LONG_KEYS = 1_000
+
 
 def month_bucket(c: str | Column) -> Column:
     """Months since year 0 of a date column; preserves date order."""
@@ -39,6 +48,13 @@ def month_bucket(c: str | Column) -> Column:
     return F.year(c) * F.lit(12) + F.month(c)
 
 
+def long_keys(df: DataFrame, key: str) -> list:
+    """The keys with the longest histories, for ``with_history``: those of more than
+    ``LONG_HISTORY`` rows, and of these the ``MOST_LONG_KEYS`` longest."""
+    sizes = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > LONG_HISTORY)
+    return [row[key] for row in sizes.orderBy(F.desc("count")).limit(MOST_LONG_KEYS).collect()]
+
+
 def with_history(
     df: DataFrame,
     key: Sequence[str],
@@ -51,6 +67,7 @@ def with_history(
     prev_prefix: str = "prev_",
     bucket: Column | None = None,
     short: bool = False,
+    long: Sequence | None = None,
 ) -> DataFrame:
     """Add, per row, values from the next and previous rows of the same ``key``
     in ascending ``order``, and optionally ``rank``: the ``rank()`` of
@@ -64,9 +81,12 @@ def with_history(
     ``short`` says that no key has more rows than a task can sort, as with a
     customer's distinct plan changes. One plain window does the work then, and
     the input is read once.
+
+    ``long`` names the values of a single ``key`` column whose histories are too
+    long for that, as ``long_keys`` finds them; all others count as short.
     """
     key = list(key)
-    if short:
+    if short or (long is not None and not long):
         by_order = Window.partitionBy(*key).orderBy(*order)
         added = [F.lead(c).over(by_order).alias(next_prefix + c) for c in next_cols]
         added += [F.lag(c).over(by_order).alias(prev_prefix + c) for c in prev_cols]
@@ -82,7 +102,8 @@ def with_history(
     any_null_key = F.lit(False)
     for k in key:
         any_null_key = any_null_key | F.col(k).isNull()
-    bucket = F.when(any_null_key, F.lit(0)).otherwise(bucket)
+    whole = any_null_key if long is None else any_null_key | ~F.col(key[0]).isin(list(long))
+    bucket = F.when(whole, F.lit(0)).otherwise(bucket)
     order_cols = [F.col(c) for c in order]
     sort_key = F.struct(*order_cols)
     b = df.withColumn(_BUCKET, bucket)
@@ -110,7 +131,8 @@ def with_history(
         return df
 
     with_inner = b.select("*", *inner)
-    edges = b.groupBy(*key, _BUCKET).agg(*edge_aggs).select(*key, _BUCKET, *edge_cols)
+    cut = b if long is None else b.where(F.col(key[0]).isin(list(long)))
+    edges = cut.groupBy(*key, _BUCKET).agg(*edge_aggs).select(*key, _BUCKET, *edge_cols)
     # A plain equi-join on the window's own partitioning keys: the large side is
     # not shuffled again. (Rows with a NULL key sit in one bucket, see above, so
     # they never need an edge from another bucket.)
@@ -139,13 +161,14 @@ def with_neighbour(
     prefix: str | None = None,
     bucket: Column | None = None,
     short: bool = False,
+    long: Sequence | None = None,
 ) -> DataFrame:
     """Add ``<prefix><c>`` for each ``c`` in ``carry`` from the next (or
     previous) row of the same ``key``; see ``with_history``."""
     if direction == "next":
-        return with_history(df, key, order, next_cols=carry, next_prefix=prefix or "next_", bucket=bucket, short=short)
+        return with_history(df, key, order, next_cols=carry, next_prefix=prefix or "next_", bucket=bucket, short=short, long=long)
     if direction == "previous":
-        return with_history(df, key, order, prev_cols=carry, prev_prefix=prefix or "prev_", bucket=bucket, short=short)
+        return with_history(df, key, order, prev_cols=carry, prev_prefix=prefix or "prev_", bucket=bucket, short=short, long=long)
     raise ValueError("direction must be 'next' or 'previous'")
 
 

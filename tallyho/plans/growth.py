@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.numeric import percent, seconds_between
 from tallyho.operators.schedule import anchored_dates, months_between
-from tallyho.operators.sequence import with_history
+from tallyho.operators.sequence import long_keys, month_bucket, with_history
 from tallyho.plans.allocation import OPEN_END
 from tallyho.plans.orders import clean_delivery_rows
 from tallyho.plans.subscriptions import HISTORY_KEY, HISTORY_ORDER, history
@@ -143,31 +143,37 @@ def cohort_retention(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 def activity_around_moves(customer_nodes: DataFrame, transactions: DataFrame, window: int = 7) -> DataFrame:
     """Transactions in the days around customers' moves to another node, by day.
 
-    Moves and transactions are first counted per customer and day, so that they
-    meet on both and no customer's rows are multiplied with each other.
+    Transactions are first counted per customer and day, so that a move meets at most one
+    row a day. They meet by calendar month: a move is copied only into the months that
+    its days reach.
     """
-    spells = customer_nodes.distinct().withColumn("_end", F.coalesce("end_date", F.lit(OPEN_END))).withColumn(
-        "_open", F.col("end_date").isNull()
+    # A repeated spell comes right after its copy, on the same node, and so is no move.
+    spells = customer_nodes.select(
+        "customer_id", "node_id", "start_date", F.coalesce("end_date", F.lit(OPEN_END)).alias("_end"), F.col("end_date").isNull().alias("_open")
     )
-    order = ["start_date", "_end", "_open", "node_id", "region_id"]
-    moved = with_history(spells, ["customer_id"], order, prev_cols=["node_id"]).where("prev_node_id != node_id")
-    moves = moved.groupBy("customer_id", "start_date").agg(F.count(F.lit(1)).alias("n"))
-    daily = transactions.distinct().groupBy("customer_id", F.col("txn_date").alias("day")).agg(
+    order = ["start_date", "_end", "_open", "node_id"]
+    long = long_keys(customer_nodes, "customer_id")
+    moves = with_history(spells, ["customer_id"], order, prev_cols=["node_id"], long=long).where("prev_node_id != node_id")
+    daily = transactions.distinct().groupBy("customer_id", "txn_date").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("txn_amount").alias("amount")
-    )
-    around = moves.withColumn("day_offset", F.explode(F.sequence(F.lit(-window), F.lit(window)))).withColumn(
-        "day", F.date_add("start_date", F.col("day_offset"))
-    )
-    totals = around.join(daily, ["customer_id", "day"], "left").groupBy("day_offset").agg(
-        F.sum("n").alias("moves"), F.sum(F.col("n") * F.col("txns")).alias("transactions"),
-        F.sum(F.col("n") * F.col("amount")).alias("amount"),
+    ).withColumn("month", month_bucket("txn_date"))
+    # Besides, each move has one copy with its month negated, which meets no transaction and counts the move.
+    first, last = (month_bucket(F.date_add("start_date", days)) for days in (-window, window))
+    months = F.array_append(F.sequence(first, last), -month_bucket("start_date"))
+    copies = moves.select("customer_id", "start_date", F.explode_outer(months).alias("month"))
+    offset, counts_move = F.datediff("txn_date", "start_date"), F.coalesce(F.col("month") < 0, F.lit(True))
+    near = copies.join(daily, ["customer_id", "month"], "left").where(counts_move | offset.between(-window, window))
+    sums = near.groupBy(offset.alias("day_offset")).agg(
+        F.count_if(counts_move).alias("moves"), F.sum("txns").alias("transactions"), F.sum("amount").alias("amount")
     )
     offsets = customer_nodes.sparkSession.range(-window, window + 1).select(F.col("id").cast("int").alias("day_offset"))
 
     def filled(c: str, kind: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
 
-    return offsets.join(totals, "day_offset", "left").select(
+    # The row without an offset has the number of moves, which every day shows.
+    days = offsets.join(sums, "day_offset", "full").withColumn("moves", F.sum("moves").over(Window.partitionBy()))
+    return days.where("day_offset is not null").select(
         "day_offset", filled("moves", "bigint"), filled("transactions", "bigint"), filled("amount", "decimal(22,2)"),
         (F.coalesce("transactions", F.lit(0)) / F.col("moves")).alias("per_move"),
     )

@@ -1,8 +1,10 @@
 """Hand-worked cases for plan changes, waits and balances."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
+from tallyho.operators import sequence
 from tallyho.plans import growth
 from tallyho.sources.tables import SCHEMAS
 
@@ -71,6 +73,30 @@ def test_activity_around_moves(spark):
     assert [tuple(r)[1:] for r in none] == [(0, 0, D(0), None)] * 15
 
 
+def test_moves_of_odd_spells(spark, monkeypatch):
+    # Made-up spells: repeats, missing customers, dates and nodes, an open end beside a far one, and moves across a month's end.
+    far = d("9999-12-31")
+    nodes = [(1, 1, 2, d("2020-01-20"), d("2020-01-29")), (1, 1, 2, d("2020-01-20"), d("2020-01-29")), (1, 1, 3, d("2020-01-30"), far),
+             (1, 2, 4, d("2020-01-30"), None), (1, 1, 4, d("2020-03-01"), None), (1, 1, 5, d("2020-03-02"), None), (1, 1, 5, d("2020-03-02"), None),
+             (None, 1, 1, d("2020-01-01"), None), (None, 1, 2, d("2020-02-01"), None), (2, 1, 1, None, None), (2, 1, 2, None, None),
+             (3, 1, 1, d("2020-01-01"), None), (3, 1, None, d("2020-01-02"), None), (3, 1, 2, d("2020-01-03"), None)]
+    txns = [(1, 1, d("2020-02-02"), "deposit", D(10)), (1, 1, d("2020-02-02"), "deposit", D(10)), (2, 1, d("2020-02-28"), "deposit", D(1)),
+            (3, None, d("2020-02-01"), "deposit", D(7)), (4, 2, None, "deposit", D(7)), (5, 3, d("2020-01-03"), "deposit", D(7))]
+    nodes, txns = table(spark, "customer_nodes", nodes), table(spark, "customer_transactions", txns)
+    quiet = (5, 0, D(0), 0.0)
+    want = {k: quiet for k in range(-7, 8)} | {3: (5, 2, D(20), 0.4), -3: (5, 1, D(1), 0.2)}
+    for longest in (sequence.LONG_HISTORY, 1):  # short histories, then the same ones taken for long
+        monkeypatch.setattr(sequence, "LONG_HISTORY", longest)
+        assert {r.day_offset: tuple(r)[1:] for r in growth.activity_around_moves(nodes, txns).collect()} == want
+
+
+def test_moves_read_the_spells_once(spark):
+    nodes = table(spark, "customer_nodes", [(1, 1, 2, d("2020-01-01"), None), (1, 1, 3, d("2020-01-10"), None)])
+    out = growth.activity_around_moves(nodes, table(spark, "customer_transactions", [(1, 1, d("2020-01-12"), "deposit", D(10))]))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Scan ExistingRDD|LocalTableScan", plan)) == 2
+
+
 def test_prep_time_by_order_size(spark):
     at = dt.datetime(2021, 1, 1, 18)
     lines = [(o, 1, 1, None, None, at) for o in (1, 1, 2, 3, 4, 5)]
