Shuffle each customer's spells once in node_stay_days

Symptom: node_stay_days wrote 607 MB of shuffle and read 685 MB over 0.01 GB of spells.
Evidence: To find the next and the previous spell, the spells were shuffled by month and summed up per month, then the same was done again for the stays.
Fix: Both steps now take one window over each customer. Only customers with more than 10,000 spells are still cut into months. Columns that the order doesn't need are no longer carried along.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 795 -> 263 s, shuffle 6.26 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.14 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 3123 -> 846 s, shuffle 37.87 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.84 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 728 -> 332 s, shuffle 5.41 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -12,7 +12,8 @@ Scale notes. Exact percentiles use Spark's ``percentile`` aggregate, which
 keeps one counter per distinct value (spell lengths take few values), merges
 partial results map-side, and so never gathers a region's rows in one task.
 The approximate variant uses a Greenwald-Khanna sketch of fixed size.
-Back-to-back stays on a node are found with the bucketed neighbour operator.
+Back-to-back stays on a node are found with the neighbour operator, which
+spreads the customers of very many spells over tasks by month.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators.sequence import with_history, with_neighbour
+from tallyho.operators.sequence import long_keys, with_history, with_neighbour
 from tallyho.sources.tables import Tables
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -79,26 +80,22 @@ def node_stay_days(customer_nodes: DataFrame, open_end: dt.date = OPEN_END) -> D
     from the run's first start to its last end, counting runs whose last
     spell is closed."""
     s = spells(customer_nodes).select(
-        "customer_id", "node_id", "region_id", "start_date", "end_date",
-        F.coalesce("end_date", F.lit(open_end)).alias("_end_sort"),
-        F.col("end_date").isNull().alias("_end_null"),
+        "customer_id", "node_id", "start_date",
+        F.coalesce("end_date", F.lit(open_end)).alias("end"), F.col("end_date").isNull().alias("_end_null"),
     )
-    # Spells ordered by start, then end (NULL last); node and region only break exact ties.
-    order = ["start_date", "_end_sort", "_end_null", "node_id", "region_id"]
+    # Spells ordered by start, then end (NULL last); node only breaks exact ties.
+    order = ["start_date", "end", "_end_null", "node_id"]
     key = ["customer_id"]
-    s = with_history(s, key, order, prev_cols=["node_id"], next_cols=["node_id"])
+    long = long_keys(customer_nodes, "customer_id")
+    s = with_history(s, key, order, prev_cols=["node_id"], next_cols=["node_id"], long=long)
     starts_run = F.col("prev_node_id").isNull() | (F.col("prev_node_id") != F.col("node_id"))
     ends_run = F.col("next_node_id").isNull() | (F.col("next_node_id") != F.col("node_id"))
-    edges = s.where(starts_run | ends_run).select(
-        *key, *order, "end_date", starts_run.alias("is_start"), ends_run.alias("is_end"),
-    )
-    edges = with_neighbour(edges, key, order, ["end_date"], direction="next")
+    edges = s.where(starts_run | ends_run).select(*key, *order, starts_run.alias("is_start"), ends_run.alias("is_end"))
+    edges = with_neighbour(edges, key, order, ["end"], direction="next", long=long)
     runs = edges.where("is_start").select(
-        "start_date",
-        F.when(F.col("is_end"), F.col("end_date")).otherwise(F.col("next_end_date")).alias("last_end"),
+        "start_date", F.when(F.col("is_end"), F.col("end")).otherwise(F.col("next_end")).alias("last_end")
     )
-    closed = runs.where(F.col("last_end").isNotNull() & (F.col("last_end") != F.lit(open_end)))
-    return closed.agg(F.avg(F.datediff("last_end", "start_date")).alias("avg_days"))
+    return runs.where(F.col("last_end") != F.lit(open_end)).agg(F.avg(F.datediff("last_end", "start_date")).alias("avg_days"))
 
 
 def dwell_percentiles(customer_nodes: DataFrame, open_end: dt.date = OPEN_END,

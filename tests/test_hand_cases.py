@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from tallyho.operators import sequence
 from tallyho.plans import allocation, ingredients, loyalty, orders, pricing
 from tallyho.sources.tables import SCHEMAS
 
@@ -169,3 +170,24 @@ def test_node_stays_join_back_to_back_spells(spark):
     assert allocation.allocations_by_region(nodes).first()["allocations"] == 5
     p = allocation.dwell_percentiles(nodes).first()
     assert (p["p50"], p["p80"], p["p95"]) == (9.0, 9.0, 9.0)
+
+
+def test_node_stays_of_odd_spells(spark, monkeypatch):
+    # Made-up spells: a stay over a month's end, an open end before the last spell, no customer, and no node.
+    jan, feb, mar = (lambda day, month=month: dt.date(2020, month, day) for month in (1, 2, 3))
+    nodes = _df(spark, "customer_nodes", [
+        (1, 1, 2, jan(20), jan(29)), (1, 4, 2, jan(30), feb(20)), (1, 1, 3, feb(21), None), (1, 1, 2, mar(1), mar(11)),
+        (None, 1, 1, jan(1), jan(4)), (None, 1, 1, feb(1), feb(11)),
+        (3, 1, 1, jan(1), jan(5)), (3, 1, None, jan(6), jan(7)), (3, 1, 1, jan(8), jan(10)),
+    ])
+    for longest in (sequence.LONG_HISTORY, 1):  # short histories, then the same ones taken for long
+        monkeypatch.setattr(sequence, "LONG_HISTORY", longest)
+        assert allocation.node_stay_days(nodes).first()["avg_days"] == (31 + 10 + 41 + 4 + 2) / 5
+    assert allocation.node_stay_days(nodes.limit(0)).first()["avg_days"] is None
+
+
+def test_node_stays_read_the_spells_once(spark):
+    nodes = _df(spark, "customer_nodes", [(1, 1, 2, dt.date(2020, 1, 1), None)])
+    plan = allocation.node_stay_days(nodes)._jdf.queryExecution().executedPlan().toString()
+    # shuffled for the distinct rows, by customer, and for the mean
+    assert plan.count("Scan ExistingRDD") == 1 and plan.count("Exchange") == 3
