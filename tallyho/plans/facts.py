@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.plans.orders import clean_deliveries_distinct
@@ -49,25 +52,43 @@ def order_facts(customer_orders: DataFrame, pizzas: DataFrame, deliveries: DataF
     )
 
 
-def broken_rows(rows: DataFrame, target: DataFrame, column: str) -> DataFrame:
-    """Rows, whole and as often as they occur, whose ``column`` has a value that ``target`` lacks."""
-    return rows.where(F.col(column).isNotNull()).join(target.select(column).distinct(), column, "left_anti").select(*rows.columns)
+def broken_rows(rows: DataFrame, target: DataFrame, column: str, counts: Observation | None = None) -> DataFrame:
+    """Rows, whole and as often as they occur, whose ``column`` has a value that ``target`` lacks.
+
+    Writing them also fills ``counts``, if given, with the number of all rows, of those
+    without a value and of those returned.
+    """
+    known = target.select(column).distinct().withColumn("_known", F.lit(True))
+    missing = F.col(column).isNull()
+    broken = ~missing & F.col("_known").isNull()
+    checked = rows.join(known, column, "left")
+    if counts:
+        # After the join, so in the tasks that write: Spark counts those once, even if some are run again.
+        checked = checked.observe(
+            counts, F.count(F.lit(1)).alias("total_rows"), F.count_if(missing).alias("missing"), F.count_if(broken).alias("broken")
+        )
+    return checked.where(broken).select(*rows.columns)
 
 
 def broken_links(tables: Tables, folder: str) -> DataFrame:
     """Rows of each link in all, without a value and pointing nowhere. The last are set aside
     in ``folder``, in one table per link with the link in a column of its own."""
-    counts = []
-    for name, column, target in LINKS:
-        link, rows = f"{name}.{column}", getattr(tables, name)
-        aside = write_table(broken_rows(rows, getattr(tables, target), column).withColumn("link", F.lit(link)), f"{folder}/{link}")
-        total = rows.agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col(column).isNull()).alias("missing"))
-        broken = aside.agg(F.count(F.lit(1))).scalar()
-        counts.append(total.select(F.lit(link).alias("link"), F.lit(target).alias("target"), "total_rows", "missing", broken.alias("broken")))
-    result = counts[0]
-    for one in counts[1:]:
-        result = result.union(one)
-    return result
+    # Values that several links look for are worked out once and kept on disk meanwhile: Spark
+    # takes them from there wherever ``broken_rows`` asks for the same distinct values.
+    uses = Counter((target, column) for _, column, target in LINKS)
+    kept = [getattr(tables, t).select(c).distinct().persist(StorageLevel.DISK_ONLY) for (t, c), n in uses.items() if n > 1]
+    found = []
+    try:
+        for name, column, target in LINKS:
+            link, counts = f"{name}.{column}", Observation()
+            aside = broken_rows(getattr(tables, name), getattr(tables, target), column, counts)
+            write_table(aside.withColumn("link", F.lit(link)), f"{folder}/{link}")
+            figures = [F.lit(counts.get[n]).cast("bigint").alias(n) for n in ("total_rows", "missing", "broken")]
+            found.append(F.struct(F.lit(link).alias("link"), F.lit(target).alias("target"), *figures))
+    finally:
+        for values in kept:
+            values.unpersist()
+    return tables.spark.range(1).select(F.inline(F.array(*found)))
 
 
 # ---- jobs ----

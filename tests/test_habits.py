@@ -98,6 +98,31 @@ def test_broken_rows_are_set_aside_whole(spark, sf0001, scratch_dir):
         assert aside.columns == [*SCHEMAS[name].names, "link"] and aside.where(f"link = '{link}'").count() == r.broken
 
 
+def test_broken_links_of_odd_rows(spark, scratch_dir):
+    # Made-up rows: a repeated order line without a delivery, missing ids on both sides, and tables without rows.
+    day, at = dt.date(2021, 1, 1), dt.datetime(2021, 1, 1, 18)
+    rows = {
+        "menu": [(1, "sushi", None), (None, "ramen", None)], "dish_sales": [("A", day, 1), ("A", day, None), ("A", day, None), ("B", day, 7)],
+        "customer_orders": [(1, 5, 1, None, None, at), (2, 5, 1, None, None, at), (2, 5, 1, None, None, at), (None, 5, 1, None, None, at)],
+        "runner_orders": [(1, 1, None, None, None, None), (1, 1, None, None, None, None), (None, 1, None, None, None, None), (9, None, None, None, None, None)],
+        "rating_system": [(1, 5, None), (8, 5, None), (8, 5, None)], "plans": [(0, "trial", None)], "subscriptions": [(1, 0, day), (1, 3, day)],
+    }
+    for name in SCHEMAS:
+        table(spark, name, rows.get(name, [])).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    out = facts.broken_links(Tables(spark, f"{scratch_dir}/in"), f"{scratch_dir}/out")
+    assert {r.link: tuple(r)[2:] for r in out.collect()} == {
+        "dish_sales.product_id": (4, 2, 1), "customer_orders.pizza_id": (4, 0, 4), "customer_orders.order_id": (4, 1, 2),
+        "runner_orders.order_id": (4, 1, 1), "runner_orders.runner_id": (4, 1, 3), "rating_system.order_id": (3, 0, 2),
+        "rating_submissions.order_id": (0, 0, 0), "subscriptions.plan_id": (2, 0, 1), "customer_nodes.region_id": (0, 0, 0),
+        "customer_transactions.customer_id": (0, 0, 0),
+    }
+    aside = spark.read.parquet(f"{scratch_dir}/out/customer_orders.order_id")
+    assert [tuple(r) for r in aside.collect()] == [(2, 5, 1, None, None, at, "customer_orders.order_id")] * 2
+    # the tables were counted while their broken rows were written, and nothing stays in the cache
+    assert "FileScan" not in out._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryTableScan" not in Tables(spark, f"{scratch_dir}/in").customer_orders.select("order_id").distinct()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_monthly_diners_merge_late_sales(spark, scratch_dir):
     draw = random.Random(6)
     rows = [(f"LC{draw.randrange(3000)}", dt.date(2021 + draw.randrange(2), draw.choice([1, 2, 3, 7, 12]), draw.randrange(1, 28)), 1) for _ in range(12000)]
